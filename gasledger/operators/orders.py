@@ -51,8 +51,9 @@ def _month_bounds(month: _dt.date) -> tuple[Column, Column]:
 def _priced_lines(orders: DataFrame, lines: DataFrame, prices: DataFrame) -> DataFrame:
     head = orders.select("sales_order_id", "customer_type", "order_date", "order_status",
                          "legacy_do_no", "company_id", "branch_id", "customer_id")
-    return (lines.join(head, "sales_order_id", "inner")
-            .join(F.broadcast(prices), ["customer_type", "item_id"], "inner"))
+    # The line's own unit VATs give way to the price's.
+    return (lines.drop("vat_amount_1", "vat_amount_2").join(head, "sales_order_id", "inner")
+            .join(prices, ["customer_type", "item_id"], "inner"))
 
 
 def _repriced(df: DataFrame) -> list[Column]:
@@ -117,7 +118,8 @@ def apply_line_changes(changes: DataFrame, order_lines: DataFrame, delivery_line
     invoice lines only. Lines without a change pass through unchanged.
     """
     ch = changes.select("sales_order_item_id", "new_rate", "new_rate1", "new_vat_amount_1",
-                        "new_vat_amount_2", "susp_rate", F.lit(True).alias("_hit"))
+                        "new_vat_amount_2", F.col("susp_rate").alias("new_susp_rate"),
+                        F.lit(True).alias("_hit"))
     hit = F.coalesce(F.col("_hit"), F.lit(False))
 
     def money(expr: Column) -> Column:
@@ -149,7 +151,7 @@ def apply_line_changes(changes: DataFrame, order_lines: DataFrame, delivery_line
           if c == "amount"
           else F.when(hit, money(F.col("qty") * unit_vat)).otherwise(F.col(c)).alias(c)
           if c == "st_amount"
-          else F.when(hit, F.col("susp_rate")).otherwise(F.col(c)).alias(c)
+          else F.when(hit, F.col("new_susp_rate")).otherwise(F.col(c)).alias(c)
           if c == "susp_rate"
           else F.col(c)
           for c in invoice_lines.columns])
@@ -284,3 +286,112 @@ def sync_customer_balances(accounts: DataFrame, ledger_balances: DataFrame
           for c in accounts.columns])
     rejects = ledger_balances.join(accounts.select("customer_id"), "customer_id", "left_anti")
     return updated, rejects.withColumn("reject_reason", F.lit("customer has no account row"))
+
+
+def rollover_tables(moves: DataFrame, orders: DataFrame, lines: DataFrame,
+                    delivery_lines: DataFrame, invoice_lines: DataFrame, prices: DataFrame,
+                    month: _dt.date) -> dict[str, DataFrame]:
+    """Every table a month-end rollover changes, from the numbered moves.
+
+    ``moves`` carries one row per moved order line with its new order id. The
+    new order line ids are numbered after the current maximum; the month's
+    uncancelled delivery lines of a moved line, and the invoice lines of those
+    deliveries, are relinked to the new order and line and repriced (invoice
+    deposits are left as they are). Old lines shrink and old orders close.
+    """
+    m_start, m_end = _month_bounds(month)
+    from gasledger.operators.numbering import assign_numbers
+
+    moves = assign_numbers(moves, lines.select("sales_order_item_id"),
+                           "new_sales_order_item_id", order=["old_sales_order_item_id"],
+                           existing_id_col="sales_order_item_id")
+    head = orders.select("sales_order_id", "company_id", "branch_id", "customer_id",
+                         "customer_type", "created_by")
+    new_orders = (moves.join(head.withColumnRenamed("sales_order_id", "old_sales_order_id"),
+                             "old_sales_order_id", "inner")
+                  .select(F.col("new_sales_order_id").alias("sales_order_id"), "company_id",
+                          "branch_id", "customer_id", "customer_type",
+                          m_start.alias("order_date"), F.lit("CLOSED").alias("order_status"),
+                          F.lit(None).cast("string").alias("legacy_do_no"),
+                          F.col("old_sales_order_id").alias("old_do_id"), "created_by"))
+    priced = (moves.join(head.select(F.col("sales_order_id").alias("old_sales_order_id"),
+                                     "customer_type"), "old_sales_order_id", "inner")
+              .join(F.broadcast(prices), ["customer_type", "item_id"], "left"))
+    new_lines = priced.select(
+        F.col("new_sales_order_item_id").alias("sales_order_item_id"),
+        F.col("new_sales_order_id").alias("sales_order_id"), "item_id",
+        F.col("moved_qty").alias("qty"), F.col("moved_qty").alias("delivered_qty"),
+        F.lit(0).cast("decimal(18,3)").alias("adjusted_qty"),
+        F.col("item_rate").alias("rate"), F.col("security_rate").alias("rate1"),
+        F.round(F.col("moved_qty") * F.col("item_rate"), 4).cast("decimal(18,4)").alias("amount"),
+        "vat_amount_1", "vat_amount_2")
+    shrink = moves.select(F.col("old_sales_order_item_id").alias("sales_order_item_id"),
+                          "old_delivered_after", "old_adjusted_after", F.lit(True).alias("_hit"))
+    old_lines = lines.join(shrink, "sales_order_item_id", "left").select(
+        *[F.when(F.col("_hit"), F.col("old_delivered_after")).otherwise(F.col(c)).alias(c)
+          if c == "delivered_qty"
+          else F.when(F.col("_hit"), F.col("old_adjusted_after")).otherwise(F.col(c)).alias(c)
+          if c == "adjusted_qty" else F.col(c)
+          for c in lines.columns])
+    closed = moves.select(F.col("old_sales_order_id").alias("sales_order_id")).distinct()
+    old_orders = orders.join(closed.withColumn("_hit", F.lit(True)), "sales_order_id",
+                             "left").select(
+        *[F.when(F.col("_hit"), F.lit("CLOSED")).otherwise(F.col(c)).alias(c)
+          if c == "order_status" else F.col(c) for c in orders.columns])
+
+    link = priced.select(
+        F.col("old_sales_order_item_id").alias("sales_order_item_id"),
+        "new_sales_order_id", "new_sales_order_item_id", "item_rate", "vat_amount_1",
+        "vat_amount_2", F.lit(True).alias("_hit"))
+    in_month = ((F.col("delivery_status") != "CANCELED")
+                & (F.to_date("challan_date") >= m_start) & (F.to_date("challan_date") < m_end))
+    d = delivery_lines.join(link, "sales_order_item_id", "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False)) & in_month
+    unit_vat = nz("vat_amount_1") + nz("vat_amount_2")
+
+    def money(expr: Column) -> Column:
+        return F.round(expr, 4).cast("decimal(18,4)")
+
+    relinked_dl = d.select(
+        *[F.when(hit, F.col("new_sales_order_id")).otherwise(F.col(c)).alias(c)
+          if c == "sales_order_id"
+          else F.when(hit, F.col("new_sales_order_item_id")).otherwise(F.col(c)).alias(c)
+          if c == "sales_order_item_id"
+          else F.when(hit, F.col("item_rate")).otherwise(F.col(c)).alias(c) if c == "rate"
+          else F.when(hit, money(F.col("qty") * F.col("item_rate"))).otherwise(F.col(c)).alias(c)
+          if c == "amount"
+          else F.when(hit, money(F.col("qty") * unit_vat)).otherwise(F.col(c)).alias(c)
+          if c == "vat_amount"
+          else F.col(c) for c in delivery_lines.columns])
+    moved_challans = (d.filter(hit).select("challan_id", "sales_order_item_id", "new_sales_order_id",
+                                           "new_sales_order_item_id", "item_rate",
+                                           "vat_amount_1", "vat_amount_2").distinct()
+                      .withColumn("_hit", F.lit(True)))
+    i = invoice_lines.join(moved_challans, ["challan_id", "sales_order_item_id"], "left")
+    ihit = F.coalesce(F.col("_hit"), F.lit(False))
+    relinked_il = i.select(
+        *[F.when(ihit, F.col("new_sales_order_id")).otherwise(F.col(c)).alias(c)
+          if c == "sales_order_id"
+          else F.when(ihit, F.col("new_sales_order_item_id")).otherwise(F.col(c)).alias(c)
+          if c == "sales_order_item_id"
+          else F.when(ihit, F.col("item_rate")).otherwise(F.col(c)).alias(c) if c == "rate"
+          else F.when(ihit, money(F.col("qty") * F.col("item_rate"))).otherwise(F.col(c)).alias(c)
+          if c == "amount"
+          else F.when(ihit, money(F.col("qty") * unit_vat)).otherwise(F.col(c)).alias(c)
+          if c == "st_amount"
+          else F.col(c) for c in invoice_lines.columns])
+    touched = i.filter(ihit).select("sales_invoice_id").distinct()
+    totals = invoice_totals(relinked_il.join(touched, "sales_invoice_id", "left_semi"))
+    return {"new_orders": new_orders, "new_order_lines": new_lines, "order_lines": old_lines,
+            "orders": old_orders, "delivery_lines": relinked_dl, "invoice_lines": relinked_il,
+            "invoice_totals": totals, "mart_removals": touched}
+
+
+def with_store_attributes(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """Store name, type and date-bypass flag by location_id; the flag is 'N'
+    when the store is missing or has none. Stores are small master data."""
+    s = stores.select("location_id", F.col("location_name").alias("store_name"),
+                      "store_type", F.col("dc_date_bypass").alias("_bypass"))
+    return (rows.join(F.broadcast(s), "location_id", "left")
+            .withColumn("dc_date_bypass", F.coalesce(F.col("_bypass"), F.lit("N")))
+            .drop("_bypass"))

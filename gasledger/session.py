@@ -45,13 +45,15 @@ def work_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` from the session, which a cluster points at
     shared storage. Only when it is unset (a laptop or a test) is a fresh
-    folder made and registered as the checkpoint directory.
+    local folder made and registered as the context's checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="gasledger-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

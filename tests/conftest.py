@@ -18,7 +18,7 @@ def spark():
     session = build_session("local[*]", "gasledger-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g"})
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gasledger-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gasledger-test-"))
     yield session
     session.stop()
 
