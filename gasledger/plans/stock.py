@@ -122,3 +122,32 @@ def wip_transfer_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_stock_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-of-day stock and value per key and day through the period end."""
     return ops.daily_positions(Tables(spark, data_dir).ledger(), PERIOD_END)
+
+
+def run_balance_stream(spark: SparkSession, data_dir: str, out_root: str,
+                       source: str | None = None, max_files: int | None = None):
+    """Run the balance stream until every movement file present is applied.
+
+    ``source`` is the landing folder of movement files; by default the
+    stock_movements file of ``data_dir``. Returns the finished query.
+    """
+    from gasledger.streaming.balances import start_stream
+
+    t = Tables(spark, data_dir)
+    pattern = None
+    if source is None:
+        source, pattern = data_dir, "stock_movements*.parquet"
+    query = start_stream(spark, source, t.stock_balances, out_root, f"{out_root}/_checkpoint",
+                         available_now=True, max_files=max_files, pattern=pattern)
+    query.awaitTermination()
+    return query
+
+
+def stock_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balances kept current by the movement stream, after every movement arrived."""
+    from gasledger.streaming.balances import latest_snapshot
+
+    out = new_run_dir(spark, "stock_balance_stream")
+    run_balance_stream(spark, data_dir, out)
+    return latest_snapshot(spark, out).select(*STOCK_KEY, "cur_stock", "cur_avg_rate",
+                                              "cur_amount")
