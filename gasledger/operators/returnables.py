@@ -117,9 +117,18 @@ def refused_receipts(lines: DataFrame, key_capacity: DataFrame) -> DataFrame:
                           (F.col("left_milli") / 1000).cast(QTY_SUM).alias("capacity_left"))
 
 
-def post_returns(returns: DataFrame, lots: DataFrame) -> dict[str, DataFrame]:
+def _as_is(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def post_returns(returns: DataFrame, lots: DataFrame, materialize=_as_is
+                 ) -> dict[str, DataFrame]:
     """Post 'HOD_APP' return lines against open lots first-in-first-out.
 
+    ``materialize(name, df)`` may write an intermediate result and return it
+    read back; the refusals and the allocations each feed several outputs,
+    so a job that writes all outputs should cut their lineage there.
+
     Returns a dict of DataFrames:
 
     * ``allocations`` - one row per (return line, lot) with take > 0 and the
@@ -132,7 +141,7 @@ def post_returns(returns: DataFrame, lots: DataFrame) -> dict[str, DataFrame]:
              .withColumn("customer_id", F.col("vendor_id")))
     live = open_lots(lots)
     key_cap = live.groupBy(*LOT_KEY).agg(F.sum("capacity").alias("capacity"))
-    refused_items = refused_receipts(lines, key_cap)
+    refused_items = materialize("refused_items", refused_receipts(lines, key_cap))
     refused = (refused_items.join(lines.select("loan_rec_id", "item_id", "received_qty"),
                                   ["loan_rec_id", "item_id"], "inner")
                .filter(F.col("received_qty") > F.col("capacity_left"))
@@ -159,6 +168,7 @@ def post_returns(returns: DataFrame, lots: DataFrame) -> dict[str, DataFrame]:
         take.cast(QTY).alias("take"),
         (nz("adjusted_qty") + filled).cast(QTY).alias("adjusted_after"),
     ).filter(F.col("take") > 0)
+    allocations = materialize("allocations", allocations)
 
     taken = allocations.groupBy("return_line_id").agg(F.sum("take").alias("_taken"))
     remainders = (accepted.join(taken, "return_line_id", "left")
