@@ -16,7 +16,8 @@ from gasledger.plans.common import reference_sql
 from tests.oracle import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["outstanding_packages", "open_cylinder_float"])
+@pytest.mark.parametrize("name", ["outstanding_packages", "open_cylinder_float",
+                                  "custody_balances", "buffer_pool", "repaired_pool"])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_matches_reference_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
@@ -134,3 +135,15 @@ def test_lot_corrections_orderings(spark):
     # smallest qty first -> lot 4 drops 2, lot 5 drops 1.
     assert got == [(2, D("5.000"), "Y"), (3, D("3.000"), "Y"), (4, D("0.000"), "Y"),
                    (5, D("2.000"), "Y")]
+
+
+def test_custody_moves_between_types(spark):
+    rows = [(1, "01", 7, 95, D(5), "DAMAGE", "APPROVED"), (1, "01", 7, 95, D(2), "SCRAP", "APPROVED"),
+            (1, "01", 7, 95, D(1), "REPAIR", "APPROVED"),
+            (1, "01", 7, 95, D(1), "REPAIR-FAILED", "APPROVED"),
+            (1, "01", 7, 95, D(9), "SCRAP", "CANCELED"), (1, "01", 7, 95, D(3), "OTHER", "APPROVED")]
+    transfers = spark.createDataFrame(rows, "company_id bigint, branch_id string, vendor_id bigint, "
+                                            "item_id bigint, qty decimal(18,3), "
+                                            "transfer_type string, transfer_status string")
+    got = {r.custody: r.qty for r in ops.custody_balances(transfers).collect()}
+    assert got == {"DAMAGE": D("2.000"), "SCRAP": D("3.000"), "REPAIR": D("0.000")}
