@@ -205,3 +205,14 @@ def cut_off_resigned(daily: DataFrame, resignations: DataFrame) -> DataFrame:
     return (daily.join(r, "emp_id", "left")
             .filter(F.col("_resign").isNull() | (F.col("day") <= F.col("_resign")))
             .drop("_resign"))
+
+
+def close_objectives(activities: DataFrame, closures: DataFrame) -> DataFrame:
+    """Mark activities 'CLOSED' whose employee, start and end dates all match a
+    closure request exactly; the rest keep their status."""
+    keys = ["emp_id", "start_date", "end_date"]
+    hits = closures.select(*keys).distinct().withColumn("_hit", F.lit(True))
+    return (activities.join(hits, keys, "left")
+            .withColumn("status", F.when(F.col("_hit"), F.lit("CLOSED"))
+                        .otherwise(F.col("status")))
+            .drop("_hit"))
