@@ -43,19 +43,16 @@ def assign_numbers(new: DataFrame, existing: DataFrame, id_col: str, order: list
           .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("_range", *scope,
                             F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_offset"))
-    # One row per scope (a single row without scope), joined on the scope or
-    # on a constant key.
     if not scope:
-        new_keys = ["_all"]
-        local = local.withColumn("_all", F.lit(1))
-        offsets = offsets.withColumn("_all", F.lit(1))
-        existing = existing.withColumn("_all", F.lit(1))
+        # A single scope: its current maximum is one number, read once.
+        top = existing.agg(F.max(src)).first()[0]
+        numbered = local.join(F.broadcast(offsets), ["_range"], "inner")
+        value = F.lit(top if top is not None else 0) + F.col("_offset") + F.col("_pos")
     else:
-        new_keys = scope
-    base = existing.groupBy(*new_keys).agg(F.max(src).alias("_base"))
-    numbered = (local.join(F.broadcast(offsets), ["_range", *new_keys], "inner")
-                .join(F.broadcast(base), new_keys, "left"))
-    value = F.coalesce(F.col("_base"), F.lit(0)) + F.col("_offset") + F.col("_pos")
-    out = numbered.withColumn(id_col, value.cast("bigint")).drop(
+        # One row per scope: both tables are bounded by the number of scopes.
+        base = existing.groupBy(*scope).agg(F.max(src).alias("_base"))
+        numbered = (local.join(F.broadcast(offsets), ["_range", *scope], "inner")
+                    .join(F.broadcast(base), scope, "left"))
+        value = F.coalesce(F.col("_base"), F.lit(0)) + F.col("_offset") + F.col("_pos")
+    return numbered.withColumn(id_col, value.cast("bigint")).drop(
         "_range", "_pos", "_offset", "_base")
-    return out.drop("_all") if not scope else out
