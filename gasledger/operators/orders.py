@@ -395,3 +395,35 @@ def with_store_attributes(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return (rows.join(F.broadcast(s), "location_id", "left")
             .withColumn("dc_date_bypass", F.coalesce(F.col("_bypass"), F.lit("N")))
             .drop("_bypass"))
+
+
+def revise_transport_tariffs(headers: DataFrame, lines: DataFrame, locations: DataFrame,
+                             rate) -> dict[str, DataFrame]:
+    """Clone the approved transport tariffs of the given locations as new
+    'CREATED' versions whose lines all carry ``rate``.
+
+    New header ids follow the highest header id, new tariff numbers the
+    highest number of the same tenant, and new line ids the highest line id.
+    Activating the new versions is a separate approval step.
+    """
+    from gasledger.operators.numbering import assign_numbers
+
+    src = (headers.filter(F.col("status") == "APPROVED")
+           .join(locations.select("location_id"), "location_id", "left_semi")
+           .withColumnRenamed("trans_cost_id", "old_trans_cost_id"))
+    ids = assign_numbers(src.drop("trans_cost_no"), headers.select("trans_cost_id"),
+                         "trans_cost_id", order=["old_trans_cost_id"])
+    new_heads = assign_numbers(ids, headers.select("company_id", "branch_id", "trans_cost_no"),
+                               "trans_cost_no", order=["old_trans_cost_id"],
+                               scope=["company_id", "branch_id"])
+    new_heads = new_heads.withColumn("status", F.lit("CREATED"))
+    link = new_heads.select("old_trans_cost_id", "trans_cost_id")
+    cloned = (lines.join(link.withColumnRenamed("old_trans_cost_id", "_old"),
+                         lines["trans_cost_id"] == F.col("_old"), "inner")
+              .drop(lines["trans_cost_id"]).drop("_old")
+              .withColumnRenamed("trans_item_id", "old_trans_item_id"))
+    new_lines = assign_numbers(cloned, lines.select("trans_item_id"), "trans_item_id",
+                               order=["old_trans_item_id"])
+    new_lines = (new_lines.withColumn("rate", F.lit(rate).cast("decimal(18,4)"))
+                 .withColumn("status", F.lit("CREATED")))
+    return {"headers": new_heads, "lines": new_lines}
