@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "gasledger",
@@ -44,25 +44,33 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and published tables.
 
     Reads ``spark.checkpoint.dir`` from the session, which a cluster points at
-    shared storage. Only when it is unset (a laptop or a test) is a fresh
-    local folder made and registered as the context's checkpoint directory.
+    shared storage. With a local master (a laptop or a test) a fresh local
+    folder stands in when it is unset; on a cluster that is an error, because
+    every executor would write to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="gasledger-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gasledger-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A folder under the shared work root that no earlier run has used."""
-    import uuid
+    """A path under the shared work root that no earlier run has used."""
+    return f"{work_root(spark)}/gasledger/{job}/run-{uuid.uuid4().hex[:12]}"
+
 
-    root = work_root(spark)
-    path = f"{root}/gasledger/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under the shared work root and return the written table.
+
+    Cuts the lineage and saves recomputing a result that several branches use;
+    unlike a cached or locally checkpointed table it survives lost executors.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
