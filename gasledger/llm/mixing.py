@@ -140,7 +140,9 @@ def draw_words(docs: DataFrame, weights: tuple[float, ...], share: float, repeat
     first = F.greatest("start", begin)
     last = F.least(F.col("start") + F.col("size"), begin + F.col("words"))
     taken = F.col("words").isNotNull() & (last > first)
-    return pieces.join(slots, ["source_no", "block"], "left").select(
+    # Spark knows only the few sources that the slots stem from and would take
+    # them for a small table to broadcast.
+    return pieces.join(slots.hint("merge"), ["source_no", "block"], "left").select(
         "id", "size", "source_no", "source_size", "target", "start",
         F.when(taken, F.col("shard")).alias("shard"), F.when(taken, F.col("turn")).alias("turn"),
         F.when(taken, first - F.col("start")).alias("first"),
