@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasledger.llm import exact_dedup, language, mixing, packing
+from gasledger.llm import exact_dedup, language, mixing, near_dedup, packing
 from gasledger.llm.jobs import MIX_SHARE, SOURCE_WEIGHTS
 from gasledger.session import stage
 from gasledger.sources import read_table
@@ -27,6 +27,11 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return exact_dedup.drop_copies(docs)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return near_dedup.drop_near_copies(docs)
+
+
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The weighted mix of all sources; a document may come twice or in part."""
     mix = mixing.mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE)
@@ -41,6 +46,7 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("language", with_language),
     ("exact copies", without_copies),
+    ("near copies", without_near_copies),
     ("mix", mixed),
     ("pack", packed),
 ]

@@ -9,13 +9,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasledger.llm import exact_dedup, language, mixing, packing, secrets
+from gasledger.llm import (
+    compression_score,
+    exact_dedup,
+    language,
+    mixing,
+    near_dedup,
+    packing,
+    secrets,
+    surrogates,
+    url_rules,
+    vector_dedup,
+)
 from gasledger.sources import read_table
 
 #: Relative weights of the sources, in turn, and how much of all words they take.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE = 1.5
 
+#: Host, start of the path and verdict of every address rule.
+ADDRESS_RULES = [
+    ("org", "/", url_rules.ALLOW),
+    ("example.org", "/es/", url_rules.BLOCK),
+    ("example.org", "/en/1", url_rules.BLOCK),
+    ("com", "/fr/", url_rules.ALLOW),
+    ("com", "/de/", url_rules.BLOCK),
+]
+
+#: Stands in for a secret; a run on real data passes its own.
+SURROGATE_KEY = "corpus"
+
 
 def _held_out(parts: int, rest: int):
     """Documents kept from a model's training: a fixed share, by their id."""
@@ -37,6 +60,38 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.mark_copies(read_table(spark, data_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_dedup.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the address rules, its own or its aliases'."""
+    rules = spark.createDataFrame(ADDRESS_RULES, "host string, path string, verdict string")
+    return url_rules.judge(read_table(spark, data_dir, "pages"), rules)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of nearly parallel embeddings of the same label."""
+    return vector_dedup.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a tenth is held out of the training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _held_out(10, 0)
+    scores = compression_score.score_texts(docs, docs.filter(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with surrogates in place of personal data."""
+    docs = read_table(spark, data_dir, "documents")
+    return surrogates.replace_personal_data(docs, SURROGATE_KEY).select(
+        "doc_id", "text", "n_entities")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the weighted mix of all sources takes from each document."""
     docs = read_table(spark, data_dir, "documents")
