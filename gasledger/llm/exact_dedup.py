@@ -8,9 +8,7 @@ can have the same text, and the row passes straight through. Only the rest,
 the possibly repeated rows, are shuffled by their SHA-256 digest and compared
 exactly, so the filter's size affects speed and never the result.
 
-The filter has a fixed number of bits and is stored as 64-bit words, which
-bounds the broadcast table: 2**26 bits give at most a million rows of 16 bytes.
-Raise ``filter_bits`` to about ten times the number of rows for large corpora.
+The filter has a fixed number of bits, which bounds the broadcast table. Raise ``filter_bits`` to about ten times the number of rows for large corpora.
 
 Texts are equal if they are identical after lower-casing A to Z. NULL counts as
 the empty text. The row with the largest id stays; a NULL id counts as smallest.
@@ -21,48 +19,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gasledger.llm import bloom
 from gasledger.llm.text import ascii_lower, quoted
 from gasledger.session import stage
 
-FILTER_BITS = 1 << 26
-
-
 def _normal(text_col: str) -> Column:
     return F.coalesce(ascii_lower(quoted(text_col)), F.lit(""))
 
 
-def _slots(text: Column, filter_bits: int) -> list[Column]:
-    """One slot in each half of the filter, from independent hashes."""
-    half = filter_bits // 2
-    return [F.pmod(F.xxhash64(text), F.lit(half)),
-            F.pmod(F.xxhash64(text, F.lit(1)), F.lit(half)) + half]
-
-
 def repeated_slots(docs: DataFrame, text_col: str, filter_bits: int) -> DataFrame:
     """First pass: the filter's words (``word``, ``mask``), a set bit for each
     slot that more than one row falls into."""
-    slots = docs.select(F.explode(F.array(*_slots(_normal(text_col), filter_bits))).alias("slot"))
-    repeated = slots.groupBy("slot").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return repeated.groupBy(F.expr("slot >> 6").alias("word")).agg(
-        F.expr("bit_or(1L << cast(slot & 63 as int))").alias("mask"))
+    slots = docs.select(F.explode(F.array(*bloom.slots(_normal(text_col), filter_bits)))
+                        .alias("slot"))
+    return bloom.words(slots.groupBy("slot").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
 
 
 def _flagged(docs: DataFrame, text_col: str, seen: DataFrame, filter_bits: int) -> DataFrame:
     """Second pass: ``row``, its ``text_sha256`` and whether its text may repeat."""
     text = _normal(text_col)
-    first, second = _slots(text, filter_bits)
-    out = docs.select(F.struct(*[quoted(c) for c in docs.columns]).alias("row"),
-                      F.sha2(text, 256).alias("text_sha256"),
-                      first.alias("slot_1"), second.alias("slot_2"))
-    for i in ("1", "2"):
-        words = seen.select(F.col("word").alias(f"word_{i}"), F.col("mask").alias(f"mask_{i}"))
-        out = out.join(F.broadcast(words), F.expr(f"slot_{i} >> 6 = word_{i}"), "left")
-    hit = [f"coalesce((mask_{i} >> cast(slot_{i} & 63 as int)) & 1, 0) = 1" for i in ("1", "2")]
-    return out.select("row", "text_sha256", F.expr(" and ".join(hit)).alias("may_repeat"))
+    rows = docs.select(F.struct(*[quoted(c) for c in docs.columns]).alias("row"),
+                       F.sha2(text, 256).alias("text_sha256"), text.alias("normal"))
+    return bloom.with_hit(rows, F.col("normal"), seen, "may_repeat", filter_bits).drop("normal")
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                filter_bits: int = FILTER_BITS) -> DataFrame:
+                filter_bits: int = bloom.BITS) -> DataFrame:
     """One row per document: ``id_col``, ``keep_id`` (the document that stays),
     ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -90,7 +72,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                filter_bits: int = FILTER_BITS) -> DataFrame:
+                filter_bits: int = bloom.BITS) -> DataFrame:
     """The documents with one row for each different text, all columns kept.
 
     Of rows that repeat both id and text, one stays. Texts that occur once are

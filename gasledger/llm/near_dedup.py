@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gasledger.llm import bloom
 from gasledger.llm.components import connected_components
 from gasledger.llm.text import quoted
 from gasledger.session import stage
@@ -154,6 +155,15 @@ def candidate_pairs(texts: DataFrame, similarity: float) -> DataFrame:
             .filter(F.col("estimate") >= similarity - MARGIN).distinct())
 
 
+def _of(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in a pair, and a few others. Rows are wide and
+    pairs are many, so a Bloom filter picks them without a shuffle."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    seen = stage(bloom.words(ids.select(F.explode(F.array(*bloom.slots(F.col("id"))))
+                                        .alias("slot"))), "near_dedup")
+    return bloom.with_hit(rows, F.col("id"), seen, "wanted").filter("wanted").drop("wanted")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     for side in ("a", "b"):
@@ -182,9 +192,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       .agg(F.min(F.struct("id", "n_shingles", "bits", "bands")).alias("text"))
                       .select("set_hash", "text.*"), "near_dedup")
     pairs = stage(candidate_pairs(different, percent / 100), "near_dedup")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stage(table.join(wanted, "id", "left_semi").dropDuplicates(["id"])
-                 .mapInArrow(_sets, f"id {kind}, shingles array<long>"), "near_dedup")
+    sets = stage(_of(table, pairs).mapInArrow(_sets, f"id {kind}, shingles array<long>"),
+                 "near_dedup")
 
     # Most texts are settled by their most similar candidate; the other pairs
     # need their full sets only if that leaves them in different components.
@@ -194,8 +203,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     for side in ("a", "b"):
         pairs = pairs.join(found.select(F.col("node").alias(side),
                                         F.col("component").alias(f"of_{side}")), side, "left")
-    open_pairs = pairs.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-    more = stage(confirmed(open_pairs.select("a", "b"), sets, percent), "near_dedup")
+    open_pairs = stage(pairs.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
+                       .select("a", "b"), "near_dedup")
+    more = stage(confirmed(open_pairs, _of(sets, open_pairs), percent), "near_dedup")
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
 
