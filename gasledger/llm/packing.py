@@ -116,7 +116,7 @@ class Packer:
 
 def pack(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id",
          text_col: str = "text", prompt_col: str | None = None, end_id: int = 1,
-         tokenizer_dir: str | None = None, pool_sequences: int = 32) -> DataFrame:
+         tokenizer_dir: str | None = None, pool_sequences: int = 8) -> DataFrame:
     """Pack every document; a row per piece of a document in a sequence.
 
     ``id_col`` tells the document, ``start`` and ``length`` the piece, ``ids``

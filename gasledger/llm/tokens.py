@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+import struct
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+#: Byte-level vocabularies keep printable bytes and shift the others past 255.
+_SHIFTED = [b for b in range(256) if b < 33 or 127 <= b <= 160 or b == 173]
+LETTERS = {b: 256 + i for i, b in enumerate(_SHIFTED)}
+
 
 class _Recent(dict):
     """What ``learn`` returned for the keys asked lately, in two generations.
@@ -36,12 +40,12 @@ class _Recent(dict):
 class WordEncoder:
     """Encodes texts as little-endian 32-bit ids, without special tokens.
 
-    Serves tokenizer files whose first step drops white space and cuts the
+    Serves tokenizer files that lower-case texts, drop white space and cut the
     rest with a pattern; such pieces are encoded independently of each other,
     so each different one needs to be encoded only once.
     """
 
-    def __init__(self, path: str, remembered: int = 200_000):
+    def __init__(self, path: str, remembered: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
         self.pattern = regex.compile(steps[0]["pattern"]["Regex"])
@@ -49,13 +53,14 @@ class WordEncoder:
         self.words = _Recent(self._word, remembered)
 
     def _piece(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isprintable():  # its bytes are its letters
-            ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
-        else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        # The vocabulary writes every byte as a printable letter.
+        letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(LETTERS)
+        ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: bytes) -> bytes:
+        if word.isalpha():  # of ASCII letters only: no pattern cuts it
+            return self.pieces[word.lower().decode()]
         text = self.tokenizer.normalizer.normalize_str(word.decode())
         return b"".join([self.pieces[p] for p in self.pattern.findall(text)])
 
