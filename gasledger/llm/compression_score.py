@@ -193,7 +193,7 @@ def build_model(order: np.ndarray, gram: np.ndarray, n: np.ndarray) -> ByteModel
     return model
 
 
-def train(texts: DataFrame, max_entries: int = 2_000_000) -> ByteModel:
+def train(texts: DataFrame, max_entries: int = 1_000_000) -> ByteModel:
     """Count all grams of ``text`` and build the model from the most frequent."""
     longest = stage(texts.select("text").mapInPandas(_count_grams, "gram long, n long")
                     .groupBy("gram").agg(F.sum("n").alias("n")), "compression_score")
@@ -209,8 +209,9 @@ def train(texts: DataFrame, max_entries: int = 2_000_000) -> ByteModel:
     # all orders leaves every kept entry its shorter contexts.
     levels = counted.groupBy("level").count().orderBy(F.desc("level")).toPandas()
     within = levels["level"][levels["count"].cumsum() <= max_entries]
-    entries = counted.filter(F.col("level") >= int(within.min() if len(within) else 0)).toPandas()
-    return build_model(*(entries[c].to_numpy() for c in ("order", "gram", "n")))
+    kept = counted.filter(F.col("level") >= int(within.min() if len(within) else 0))
+    entries = kept.select("order", "gram", "n").toArrow()
+    return build_model(*(entries[c].to_numpy() for c in entries.column_names))
 
 
 def _scorer(model, frequent):
@@ -237,7 +238,7 @@ def _scorer(model, frequent):
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
-                text_col: str = "text", frequent: int = 500_000) -> DataFrame:
+                text_col: str = "text", frequent: int = 300_000) -> DataFrame:
     """One row per document: ``id_col``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` and ``score``.
 
@@ -254,10 +255,10 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
                    .groupBy("word").agg(F.sum("n").alias("n")), "compression_score")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     scale = total + 0.1 * (distinct + 1)
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    logs = np.log10((top["n"].to_numpy(float) + 0.1) / scale)
+    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    logs = np.log10((top["n"].to_numpy() + 0.1) / scale)
     known = spark.sparkContext.broadcast(
-        dict(zip([w.encode() for w in top["word"]], logs.tolist(), strict=True)))
+        dict(zip([w.as_py().encode() for w in top["word"]], logs.tolist(), strict=True)))
 
     table = docs.select(quoted(id_col).alias("id"), text)
     kind = table.schema["id"].dataType.simpleString()

@@ -76,7 +76,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     totals = counts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
     known = (counts.join(totals, ["lang", "kind"])
              .select("lang", "unit", (F.col("n") / F.col("total")).alias("share"))
-             .orderBy(F.desc("share"), "unit", "lang").limit(max_units)).toPandas()
+             .orderBy(F.desc("share"), "unit", "lang").limit(max_units)).toArrow().to_pandas()
     languages = sorted(known["lang"].unique())
     units = {u: i for i, u in enumerate(known["unit"].unique())}
     scores = np.full((len(units) + 1, len(languages)), 1e-7)
