@@ -25,13 +25,17 @@ def ratio(num: str | Column, den: str | Column, scale: int, out_type: str) -> Co
     """num / den rounded half away from zero to ``scale`` places.
 
     NULL on a zero or NULL denominator or a NULL numerator. Both sides are
-    narrowed to ``decimal(20,4)`` first: Spark then keeps 18 fractional digits
-    in the quotient, so the final HALF_UP round (half away from zero for
+    narrowed to ``decimal(20,4)`` if they fit: Spark then keeps 18 fractional
+    digits in the quotient, so the final HALF_UP round (half away from zero for
     decimals) is exact except for quotients within 1e-18 of a rounding edge.
+    Larger numbers keep 10 fractional digits.
     """
-    n = col_or(num).cast("decimal(20,4)")
-    d = col_or(den).cast("decimal(20,4)")
-    return F.round(F.try_divide(n, F.nullif(d, F.lit(0))), scale).cast(out_type)
+    def quotient(n_type: str, d_type: str) -> Column:
+        d = F.nullif(col_or(den).try_cast(d_type), F.lit(0))
+        return F.round(F.try_divide(col_or(num).try_cast(n_type), d), scale).cast(out_type)
+
+    return F.coalesce(quotient("decimal(20,4)", "decimal(20,4)"),
+                      quotient("decimal(28,4)", "decimal(28,4)"))
 
 
 def round_half_away(c: str | Column, scale: int) -> Column:

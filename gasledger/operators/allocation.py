@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gasledger.session import stage
+
 
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str | Column,
                 out: str, inclusive: bool = True, ranges: int | None = None) -> DataFrame:
@@ -30,9 +32,11 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str | C
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.coalesce(value if isinstance(value, Column) else F.col(value), F.lit(0))
-    ranged = (df.withColumn("_v", v)
-              .repartitionByRange(n, *[F.col(c) for c in keys], *[F.col(c) for c in order])
-              .withColumn("_range", F.spark_partition_id()))
+    # Written once: the rows and the slice totals must see the same boundaries,
+    # and Spark samples them anew each time it runs the partitioning.
+    ranged = stage(df.withColumn("_v", v)
+                   .repartitionByRange(n, *[F.col(c) for c in keys], *[F.col(c) for c in order])
+                   .withColumn("_range", F.spark_partition_id()), "running_sum")
     frame_end = Window.currentRow if inclusive else -1
     w = (Window.partitionBy("_range", *keys).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, frame_end))

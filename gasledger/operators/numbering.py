@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gasledger.session import stage
+
 
 def assign_numbers(new: DataFrame, existing: DataFrame, id_col: str, order: list[str | Column],
                    scope: list[str] | None = None, existing_id_col: str | None = None,
@@ -34,8 +36,10 @@ def assign_numbers(new: DataFrame, existing: DataFrame, id_col: str, order: list
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
 
-    ranged = (new.repartitionByRange(n, *[F.col(c) for c in scope], *order_cols)
-              .withColumn("_range", F.spark_partition_id()))
+    # Written once: the rows and the range counts must see the same boundaries,
+    # and Spark samples them anew each time it runs the partitioning.
+    ranged = stage(new.repartitionByRange(n, *[F.col(c) for c in scope], *order_cols)
+                   .withColumn("_range", F.spark_partition_id()), "numbering")
     w = Window.partitionBy("_range", *scope).orderBy(*order_cols)
     local = ranged.withColumn("_pos", F.row_number().over(w))
     counts = ranged.groupBy("_range", *scope).agg(F.count(F.lit(1)).alias("_n"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from gasledger.operators import stock as ops
 from gasledger.plans.common import Tables
 from gasledger.session import new_run_dir
-from gasledger.sinks import append_new, publish_version, read_published
-from gasledger.sources.schemas import STOCK_KEY
+from gasledger.sinks import append_new, is_folder, publish_version, read_published
+from gasledger.sources import STOCK_KEY, table_path
 
 # Last day of the reporting period the daily positions cover.
 PERIOD_END = _dt.date(2025, 6, 30)
@@ -129,14 +129,17 @@ def run_balance_stream(spark: SparkSession, data_dir: str, out_root: str,
     """Run the balance stream until every movement file present is applied.
 
     ``source`` is the landing folder of movement files; by default the
-    stock_movements file of ``data_dir``. Returns the finished query.
+    stock_movements table of ``data_dir``, one file or a folder of part files.
+    Returns the finished query.
     """
     from gasledger.streaming.balances import start_stream
 
     t = Tables(spark, data_dir)
     pattern = None
     if source is None:
-        source, pattern = data_dir, "stock_movements*.parquet"
+        source = table_path(data_dir, "stock_movements")
+        if not is_folder(spark, source):
+            source, pattern = data_dir, "stock_movements.parquet"
     query = start_stream(spark, source, t.stock_balances, out_root, f"{out_root}/_checkpoint",
                          available_now=True, max_files=max_files, pattern=pattern)
     query.awaitTermination()

@@ -28,6 +28,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
@@ -40,11 +45,13 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str],
     """Append the rows of ``df`` whose key is not yet in the table at ``path``.
 
     Returns the rows that were appended. Running the same input twice appends
-    nothing the second time; the anti join reads only the key columns.
+    nothing the second time; the anti join reads only the key columns. Rows are
+    found by the table's files, so this also holds after a write that failed
+    half-way and where success markers are switched off.
     """
     new = df
-    if path_exists(spark, path) and path_exists(spark, f"{path}/_SUCCESS"):
-        existing = spark.read.parquet(path).select(*key)
+    if any(name[0] not in "_." for name in list_children(spark, path)):
+        existing = spark.read.schema(df.schema).parquet(path).select(*key)
         new = df.join(existing, key, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
