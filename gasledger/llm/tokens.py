@@ -61,6 +61,8 @@ class WordEncoder:
     def _word(self, word: bytes) -> bytes:
         if word.isalpha():  # of ASCII letters only: no pattern cuts it
             return self.pieces[word.lower().decode()]
+        if word[:-1].isalpha() and word[-1] < 128:  # and a mark or digit at its end
+            return self.pieces[word[:-1].lower().decode()] + self.pieces[chr(word[-1])]
         text = self.tokenizer.normalizer.normalize_str(word.decode())
         return b"".join([self.pieces[p] for p in self.pattern.findall(text)])
 
