@@ -10,9 +10,11 @@ estimates the similarity of a candidate pair. Pairs that remain are confirmed
 on their full sets, so a link is never a mere estimate.
 
 Texts with equal sets count as one from the start. A bucket of many different
-texts is not compared pair by pair: each text meets the bucket's first one and
-a few drawn by hash, other ones in every band. That links groups of many near
-copies in time proportional to their size.
+texts is not compared pair by pair at first: each text meets the bucket's first
+one and a few drawn by hash, other ones in every band. That links groups of many
+near copies in time proportional to their size. Where such a bucket still holds
+more than one component, the texts outside its largest component then meet all
+others of the bucket, signature by signature in blocks, so no link is lost.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +41,8 @@ MARGIN = 0.23
 SMALL_BUCKET = 16
 #: Members of larger buckets are compared in random groups of about this size.
 GROUP = 3
+#: Signatures on each side of a block of comparisons.
+BLOCK = 1024
 
 _random = np.random.default_rng(20)
 _XOR = _random.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32)
@@ -128,8 +133,8 @@ def _differing(a: Column, b: Column, word: int, words: int) -> Column:
     return out
 
 
-def candidate_pairs(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` that share a band and may be similar, with their ``estimate``.
+def shared_bands(texts: DataFrame) -> DataFrame:
+    """The texts of every band key that several share: ``band``, ``members``, ``text``.
 
     ``texts`` has ``id``, ``n_shingles``, ``bits`` and ``bands`` of different sets.
     """
@@ -137,10 +142,15 @@ def candidate_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     entries = texts.select(F.explode("bands").alias("band"), one)
     sizes = stage(entries.groupBy("band").agg(F.count(F.lit(1)).alias("members"))
                   .filter("members > 1"), "near_dedup")
-    groups = F.when(F.col("members") <= SMALL_BUCKET, F.lit(0)).otherwise(
+    return stage(entries.join(sizes, "band").select("band", "members", "text"), "near_dedup")
+
+
+def candidate_pairs(shared: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` that may be similar, with their ``estimate``: all of
+    small buckets, and of large ones enough to link groups of near copies."""
+    group = F.when(F.col("members") <= SMALL_BUCKET, F.lit(0)).otherwise(
         F.pmod(F.xxhash64("text.id", "band"), F.ceil(F.col("members") / GROUP)))
-    shared = stage(entries.join(sizes, "band").select("band", "members", "text",
-                                                      groups.alias("group")), "near_dedup")
+    shared = shared.withColumn("group", group)
     other = shared.select("band", "group", F.col("text").alias("other"))
     met = shared.join(other, ["band", "group"]).select("text", "other")
     large = shared.filter(F.col("members") > SMALL_BUCKET)
@@ -155,6 +165,71 @@ def candidate_pairs(texts: DataFrame, similarity: float) -> DataFrame:
             .filter(F.col("estimate") >= similarity - MARGIN).distinct())
 
 
+def crossing_pairs(shared: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """Pairs like ``candidate_pairs``: all of large buckets that lie in different
+    components.
+
+    ``found`` has the ``component`` of each ``node`` with a link. Most large
+    buckets hold one component and need no more work. In the others, only texts
+    outside the largest component are compared with the whole bucket.
+    """
+    large = shared.filter(F.col("members") > SMALL_BUCKET).select("band", "members", "text.*")
+    placed = large.join(found, F.col("id") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "id")).drop("node")
+    parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = stage(parts.groupBy("band").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"),
+        (F.sum("n") - F.max("n")).alias("strays")).filter("strays > 0"), "near_dedup")
+    placed = stage(placed.join(mixed, "band"), "near_dedup")
+
+    def block(size: str) -> Column:
+        return F.ceil(F.col(size) / BLOCK).cast("int")
+
+    def spread(blocks: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    kind = shared.select("text.id").schema["id"].dataType.simpleString()
+    values = ["id", "n_shingles", "bits", "component"]
+    strays = placed.filter(F.col("component") != F.col("main")).select(
+        "band", F.pmod(F.xxhash64("id"), block("strays")).cast("int").alias("row"),
+        spread(block("members")).alias("column"), F.lit(True).alias("stray"), *values)
+    everyone = placed.select(
+        "band", spread(block("strays")).alias("row"),
+        F.pmod(F.xxhash64("id"), block("members")).cast("int").alias("column"),
+        F.lit(False).alias("stray"), *values)
+    return (strays.unionByName(everyone).groupBy("band", "row", "column")
+            .applyInArrow(lambda block: _compared(block, similarity),
+                          f"text {kind}, other {kind}, estimate double")
+            .select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b"),
+                    "estimate").distinct())
+
+
+def _compared(block: pa.Table, similarity: float) -> pa.Table:
+    """The likely pairs of a block's stray texts with its other ones."""
+    strays, others = (block.filter(keep) for keep in (
+        block["stray"], pc.invert(block["stray"])))
+    bits, other_bits = (np.array(t["bits"].to_pylist(), np.int64).reshape(len(t), -1)
+                        for t in (strays, others))
+    size, other_size = (t["n_shingles"].to_numpy() for t in (strays, others))
+    part, other_part = (t["component"].to_numpy() for t in (strays, others))
+    words, chance = HASHES // 64, 2.0 ** -BITS
+    left, right, alike = [], [], []
+    for i in range(len(strays)):
+        planes = (other_bits ^ bits[i]).reshape(len(others), BITS, words)
+        apart = np.bitwise_count(np.bitwise_or.reduce(planes, axis=1)).sum(axis=1)
+        close = (1 - apart / HASHES - chance) / (1 - chance)
+        hit = np.flatnonzero(
+            (close >= similarity - MARGIN) & (other_part != part[i])
+            & (np.minimum(other_size, size[i]) >= similarity * np.maximum(other_size, size[i])))
+        left.append(np.full(len(hit), i))
+        right.append(hit)
+        alike.append(close[hit])
+    left, right, alike = (np.concatenate([np.empty(0, kind), *found]) for found, kind in (
+        (left, np.int64), (right, np.int64), (alike, np.float64)))
+    return pa.table({"text": strays["id"].take(left), "other": others["id"].take(right),
+                     "estimate": alike})
+
+
 def _of(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows whose ``id`` is in a pair, and a few others. Rows are wide and
     pairs are many, so a Bloom filter picks them without a shuffle."""
@@ -174,6 +249,32 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.filter(100 * common >= percent * union).select("a", "b")
 
 
+def settled(pairs: DataFrame, known: DataFrame | None, table: DataFrame, percent: int) -> DataFrame:
+    """The components (``node``, ``component``) that the links among ``pairs`` make,
+    on top of the ``known`` ones. ``table`` has the texts.
+
+    Most texts are settled by their most similar candidate; the other pairs
+    need their full sets only if that leaves them in different components.
+    """
+    kind = table.schema["id"].dataType.simpleString()
+    sets = stage(_of(table, pairs).mapInArrow(_sets, f"id {kind}, shingles array<long>"),
+                 "near_dedup")
+    likely = pairs.groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
+    links = confirmed(likely.select("a", "b"), sets, percent)
+    if known is not None:
+        links = links.unionByName(known.toDF("b", "a"))
+    found = connected_components(links)
+    for side in ("a", "b"):
+        pairs = pairs.join(found.select(F.col("node").alias(side),
+                                        F.col("component").alias(f"of_{side}")), side, "left")
+    open_pairs = stage(pairs.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
+                       .select("a", "b"), "near_dedup")
+    more = stage(confirmed(open_pairs, _of(sets, open_pairs), percent), "near_dedup")
+    if more.isEmpty():
+        return found
+    return connected_components(more.unionByName(found.toDF("b", "a")))
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 percent: int = 75) -> DataFrame:
     """One row per document: ``id_col``, ``n_shingles``, ``component_id``, ``kept``.
@@ -191,23 +292,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     different = stage(signed.filter("n_shingles > 0 and id is not null").groupBy("set_hash")
                       .agg(F.min(F.struct("id", "n_shingles", "bits", "bands")).alias("text"))
                       .select("set_hash", "text.*"), "near_dedup")
-    pairs = stage(candidate_pairs(different, percent / 100), "near_dedup")
-    sets = stage(_of(table, pairs).mapInArrow(_sets, f"id {kind}, shingles array<long>"),
-                 "near_dedup")
-
-    # Most texts are settled by their most similar candidate; the other pairs
-    # need their full sets only if that leaves them in different components.
-    likely = pairs.groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
-    links = stage(confirmed(likely.select("a", "b"), sets, percent), "near_dedup")
-    found = connected_components(links)
-    for side in ("a", "b"):
-        pairs = pairs.join(found.select(F.col("node").alias(side),
-                                        F.col("component").alias(f"of_{side}")), side, "left")
-    open_pairs = stage(pairs.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-                       .select("a", "b"), "near_dedup")
-    more = stage(confirmed(open_pairs, _of(sets, open_pairs), percent), "near_dedup")
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+    shared = shared_bands(different)
+    pairs = stage(candidate_pairs(shared, percent / 100), "near_dedup")
+    found = settled(pairs, None, table, percent)
+    crossing = stage(crossing_pairs(shared, found, percent / 100), "near_dedup")
+    if not crossing.isEmpty():
+        found = settled(crossing, found, table, percent)
 
     of_set = stage(different.select("set_hash", "id").join(
         found, F.col("id") == F.col("node"), "left").select(
