@@ -165,13 +165,16 @@ def candidate_pairs(shared: DataFrame, similarity: float) -> DataFrame:
             .filter(F.col("estimate") >= similarity - MARGIN).distinct())
 
 
-def crossing_pairs(shared: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
-    """Pairs like ``candidate_pairs``: all of large buckets that lie in different
-    components.
+def crossing_links(shared: DataFrame, found: DataFrame, table: DataFrame,
+                   percent: int) -> DataFrame:
+    """Links in large buckets between different components: ``a``, ``b``.
 
     ``found`` has the ``component`` of each ``node`` with a link. Most large
-    buckets hold one component and need no more work. In the others, only texts
-    outside the largest component are compared with the whole bucket.
+    buckets hold one component and need no more work. In the others, texts
+    outside the largest component are compared with the whole bucket: first by
+    signature, then, where that finds a likely partner, on the full sets. Both
+    happen inside the blocks, so pairs are never rows; of the links from a text
+    to one component, which all say the same, a block returns one.
     """
     large = shared.filter(F.col("members") > SMALL_BUCKET).select("band", "members", "text.*")
     placed = large.join(found, F.col("id") == F.col("node"), "left").withColumn(
@@ -182,58 +185,94 @@ def crossing_pairs(shared: DataFrame, found: DataFrame, similarity: float) -> Da
         (F.sum("n") - F.max("n")).alias("strays")).filter("strays > 0"), "near_dedup")
     placed = stage(placed.join(mixed, "band"), "near_dedup")
 
-    def block(size: str) -> Column:
+    def blocks(size: str) -> Column:
         return F.ceil(F.col(size) / BLOCK).cast("int")
 
-    def spread(blocks: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), blocks - 1))
+    def own(size: str) -> Column:
+        return F.pmod(F.xxhash64("id"), blocks(size)).cast("int")
 
-    kind = shared.select("text.id").schema["id"].dataType.simpleString()
-    values = ["id", "n_shingles", "bits", "component"]
+    def each(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), blocks(size) - 1))
+
+    block, values = ["band", "row", "column"], ["id", "n_shingles", "bits", "component"]
     strays = placed.filter(F.col("component") != F.col("main")).select(
-        "band", F.pmod(F.xxhash64("id"), block("strays")).cast("int").alias("row"),
-        spread(block("members")).alias("column"), F.lit(True).alias("stray"), *values)
-    everyone = placed.select(
-        "band", spread(block("strays")).alias("row"),
-        F.pmod(F.xxhash64("id"), block("members")).cast("int").alias("column"),
-        F.lit(False).alias("stray"), *values)
-    return (strays.unionByName(everyone).groupBy("band", "row", "column")
-            .applyInArrow(lambda block: _compared(block, similarity),
-                          f"text {kind}, other {kind}, estimate double")
-            .select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b"),
-                    "estimate").distinct())
-
-
-def _compared(block: pa.Table, similarity: float) -> pa.Table:
-    """The likely pairs of a block's stray texts with its other ones."""
-    strays, others = (block.filter(keep) for keep in (
-        block["stray"], pc.invert(block["stray"])))
-    bits, other_bits = (np.array(t["bits"].to_pylist(), np.int64).reshape(len(t), -1)
+        "band", own("strays").alias("row"), each("members").alias("column"),
+        F.lit(True).alias("stray"), *values)
+    everyone = placed.select("band", each("strays").alias("row"), own("members").alias("column"),
+                             F.lit(False).alias("stray"), *values)
+    met = strays.unionByName(everyone)
+    likely = stage(met.groupBy(*block).applyInArrow(
+        lambda rows: _with_likely_partner(rows, percent), met.schema), "near_dedup")
+    sets = _shingled(_of(table, likely.select("id")))
+    kind = met.schema["id"].dataType.simpleString()
+    return likely.join(sets, "id").groupBy(*block).applyInArrow(
+        lambda rows: _linked(rows, percent), f"a {kind}, b {kind}")
+
+
+def _likely_partners(strays: pa.Table, others: pa.Table, percent: int) -> Iterator[np.ndarray]:
+    """For each stray text, the positions of other components' texts it may be similar to."""
+    bits, other_bits = (np.array(t["bits"].to_pylist(), np.int64).reshape(-1, BITS, HASHES // 64)
                         for t in (strays, others))
     size, other_size = (t["n_shingles"].to_numpy() for t in (strays, others))
     part, other_part = (t["component"].to_numpy() for t in (strays, others))
-    words, chance = HASHES // 64, 2.0 ** -BITS
-    left, right, alike = [], [], []
+    chance = 2.0 ** -BITS
     for i in range(len(strays)):
-        planes = (other_bits ^ bits[i]).reshape(len(others), BITS, words)
-        apart = np.bitwise_count(np.bitwise_or.reduce(planes, axis=1)).sum(axis=1)
-        close = (1 - apart / HASHES - chance) / (1 - chance)
-        hit = np.flatnonzero(
-            (close >= similarity - MARGIN) & (other_part != part[i])
-            & (np.minimum(other_size, size[i]) >= similarity * np.maximum(other_size, size[i])))
-        left.append(np.full(len(hit), i))
-        right.append(hit)
-        alike.append(close[hit])
-    left, right, alike = (np.concatenate([np.empty(0, kind), *found]) for found, kind in (
-        (left, np.int64), (right, np.int64), (alike, np.float64)))
-    return pa.table({"text": strays["id"].take(left), "other": others["id"].take(right),
-                     "estimate": alike})
-
-
-def _of(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows whose ``id`` is in a pair, and a few others. Rows are wide and
-    pairs are many, so a Bloom filter picks them without a shuffle."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+        differing = np.bitwise_or.reduce(other_bits ^ bits[i], axis=1)
+        apart = np.bitwise_count(differing.view(np.uint64)).sum(axis=1)
+        alike = (1 - apart / HASHES - chance) / (1 - chance)
+        sized = 100 * np.minimum(other_size, size[i]) >= percent * np.maximum(other_size, size[i])
+        yield np.flatnonzero((alike >= percent / 100 - MARGIN) & sized & (other_part != part[i]))
+
+
+def _sides(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return rows.filter(rows["stray"]), rows.filter(pc.invert(rows["stray"]))
+
+
+def _with_likely_partner(rows: pa.Table, percent: int) -> pa.Table:
+    """The rows of a block that full sets have to settle."""
+    strays, others = _sides(rows)
+    wanted, other_wanted = np.zeros(len(strays), bool), np.zeros(len(others), bool)
+    for i, partners in enumerate(_likely_partners(strays, others, percent)):
+        wanted[i] = len(partners) > 0
+        other_wanted[partners] = True
+    return pa.concat_tables([strays.filter(pa.array(wanted)), others.filter(pa.array(other_wanted))])
+
+
+def _linked(rows: pa.Table, percent: int) -> pa.Table:
+    """The links of a block's stray texts, one for each component they lead to."""
+    strays, others = _sides(rows)
+    sets, other_sets = ([s.values.to_numpy() for s in t["shingles"]] for t in (strays, others))
+    component = others["component"].to_numpy()
+    left, right = [], []
+    for i, partners in enumerate(_likely_partners(strays, others, percent)):
+        if not len(partners):
+            continue
+        lengths = np.array([len(other_sets[j]) for j in partners])
+        members = np.concatenate([other_sets[j] for j in partners])
+        own = np.sort(sets[i])
+        inside = own[np.minimum(np.searchsorted(own, members), len(own) - 1)] == members
+        common = np.add.reduceat(inside.astype(np.int64), np.cumsum(lengths) - lengths)
+        hits = partners[100 * common >= percent * (lengths + len(own) - common)]
+        _, one = np.unique(component[hits], return_index=True)
+        left += [i] * len(one)
+        right += hits[one].tolist()
+    return pa.table({"a": strays["id"].take(pa.array(left, pa.int64())),
+                     "b": others["id"].take(pa.array(right, pa.int64()))})
+
+
+def _shingled(table: DataFrame) -> DataFrame:
+    """The full set of each text: ``id``, ``shingles``."""
+    kind = table.schema["id"].dataType.simpleString()
+    return stage(table.mapInArrow(_sets, f"id {kind}, shingles array<long>"), "near_dedup")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("id"))
+
+
+def _of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is among ``ids``, and a few others. Rows are wide and
+    ids are many, so a Bloom filter picks them without a shuffle."""
     seen = stage(bloom.words(ids.select(F.explode(F.array(*bloom.slots(F.col("id"))))
                                         .alias("slot"))), "near_dedup")
     return bloom.with_hit(rows, F.col("id"), seen, "wanted").filter("wanted").drop("wanted")
@@ -249,30 +288,23 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.filter(100 * common >= percent * union).select("a", "b")
 
 
-def settled(pairs: DataFrame, known: DataFrame | None, table: DataFrame, percent: int) -> DataFrame:
-    """The components (``node``, ``component``) that the links among ``pairs`` make,
-    on top of the ``known`` ones. ``table`` has the texts.
+def settled(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
+    """The components (``node``, ``component``) that the links among ``pairs`` make.
 
     Most texts are settled by their most similar candidate; the other pairs
     need their full sets only if that leaves them in different components.
     """
-    kind = table.schema["id"].dataType.simpleString()
-    sets = stage(_of(table, pairs).mapInArrow(_sets, f"id {kind}, shingles array<long>"),
-                 "near_dedup")
+    sets = _shingled(_of(table, _ends(pairs)))
     likely = pairs.groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
-    links = confirmed(likely.select("a", "b"), sets, percent)
-    if known is not None:
-        links = links.unionByName(known.toDF("b", "a"))
+    links = stage(confirmed(likely.select("a", "b"), sets, percent), "near_dedup")
     found = connected_components(links)
     for side in ("a", "b"):
         pairs = pairs.join(found.select(F.col("node").alias(side),
                                         F.col("component").alias(f"of_{side}")), side, "left")
     open_pairs = stage(pairs.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
                        .select("a", "b"), "near_dedup")
-    more = stage(confirmed(open_pairs, _of(sets, open_pairs), percent), "near_dedup")
-    if more.isEmpty():
-        return found
-    return connected_components(more.unionByName(found.toDF("b", "a")))
+    more = stage(confirmed(open_pairs, _of(sets, _ends(open_pairs)), percent), "near_dedup")
+    return found if more.isEmpty() else connected_components(links.unionByName(more))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -294,10 +326,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       .select("set_hash", "text.*"), "near_dedup")
     shared = shared_bands(different)
     pairs = stage(candidate_pairs(shared, percent / 100), "near_dedup")
-    found = settled(pairs, None, table, percent)
-    crossing = stage(crossing_pairs(shared, found, percent / 100), "near_dedup")
+    found = settled(pairs, table, percent)
+    crossing = stage(crossing_links(shared, found, table, percent), "near_dedup")
     if not crossing.isEmpty():
-        found = settled(crossing, found, table, percent)
+        found = connected_components(crossing.unionByName(found.toDF("a", "b")))
 
     of_set = stage(different.select("set_hash", "id").join(
         found, F.col("id") == F.col("node"), "left").select(
