@@ -154,3 +154,33 @@ def active_distributor_counts(invoice_lines: DataFrame, rsd: float = 0.01) -> Da
             .groupBy("company_id", "branch_id", "month")
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
                  .alias("distributors")))
+
+
+def production_rows(ledger: DataFrame, items: DataFrame) -> DataFrame:
+    """Finished production of cylinders, refills and bulk gas, a row per ledger movement."""
+    made = items.filter(F.col("segment1").isin(*CYLINDER_SEGMENTS, SEGMENT_BULK)).select(
+        "item_id", "item_code", "uom", "kg_per_unit")
+    day, none = F.to_date("moved_at"), F.lit(0)
+    return ledger.filter("doc_type = 'WIP' and qty > 0").join(F.broadcast(made), "item_id").select(
+        "movement_id", "company_id", "branch_id", "location_id", F.col("doc_id").alias("refill_no"),
+        day.alias("production_date"), month_start(day).alias("month"), "item_id", "item_code",
+        F.when(F.col("uom") == "PCS", F.col("qty")).otherwise(none).cast("decimal(18,3)")
+        .alias("qty_pcs"),
+        F.coalesce(F.col("qty") * F.col("kg_per_unit"), none).cast(KGS).alias("qty_kgs"))
+
+
+def refill_forecast(mart: DataFrame, cutoff: _dt.date, months: int = 3) -> DataFrame:
+    """Expected refills per tenant and item for each month from ``cutoff`` on.
+
+    The forecast is the mean monthly demand of the twelve months before the
+    cutoff; months without sales count as 0. Later sales are never read.
+    """
+    start = F.add_months(date_lit(cutoff), -12)
+    past = mart.filter((F.col("segment1") == SEGMENT_REFILL)
+                       & (F.to_date("invoice_date") >= start)
+                       & (F.to_date("invoice_date") < date_lit(cutoff)))
+    mean = past.groupBy("company_id", "branch_id", "item_id").agg(
+        F.greatest(F.sum("qty") / 12, F.lit(0)).cast("double").alias("forecast"))
+    ahead = F.array(*[F.add_months(date_lit(cutoff), i) for i in range(months)])
+    return mean.select("company_id", "branch_id", "item_id", F.explode(ahead).alias("month"),
+                       F.coalesce("forecast", F.lit(0.0)).alias("forecast"))

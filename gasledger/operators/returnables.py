@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasledger.functions import date_lit, nz
@@ -132,7 +132,7 @@ def post_returns(returns: DataFrame, lots: DataFrame, materialize=_as_is
     Returns a dict of DataFrames:
 
     * ``allocations`` - one row per (return line, lot) with take > 0 and the
-      lot's adjusted qty after that take (cumulative in posting order);
+      lot's adjusted qty after all takes;
     * ``refused`` - refused receipts with the reason;
     * ``remainders`` - per posted line, the qty not allocated to any lot;
     * ``lots`` - every lot with its new adjusted qty.
@@ -162,12 +162,10 @@ def post_returns(returns: DataFrame, lots: DataFrame, materialize=_as_is
          .select("reference_id", *LOT_KEY, "c_start", "c_end", "adjusted_qty"))
     pairs = interval_pairs(d, c, LOT_KEY, ("d_start", "d_end"), ("c_start", "c_end"))
     take = overlap("d_start", "d_end", "c_start", "c_end")
-    filled = F.least(F.col("d_end"), F.col("c_end")) - F.col("c_start")
-    allocations = pairs.select(
-        "loan_rec_id", "return_line_id", "reference_id", "customer_id", "item_id",
-        take.cast(QTY).alias("take"),
-        (nz("adjusted_qty") + filled).cast(QTY).alias("adjusted_after"),
-    ).filter(F.col("take") > 0)
+    taken_in_all = F.sum("take").over(Window.partitionBy("reference_id"))
+    allocations = pairs.withColumn("take", take.cast(QTY)).filter(F.col("take") > 0).select(
+        "loan_rec_id", "return_line_id", "reference_id", "customer_id", "item_id", "take",
+        (nz("adjusted_qty") + taken_in_all).cast(QTY).alias("adjusted_after"))
     allocations = materialize("allocations", allocations)
 
     taken = allocations.groupBy("return_line_id").agg(F.sum("take").alias("_taken"))

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gasledger.operators import ageing, documents
 from gasledger.operators import orders as ops
 from gasledger.operators.numbering import assign_numbers
 from gasledger.plans.common import Tables
@@ -18,6 +19,7 @@ REPRICE_MONTH = _dt.date(2025, 5, 1)
 UNDELIVERED_CUTOFF = _dt.date(2025, 1, 1)
 ROLLOVER_PREV_MONTH = _dt.date(2025, 4, 1)
 ROLLOVER_MONTH = _dt.date(2025, 5, 1)
+AGEING_DAY = _dt.date(2025, 6, 30)
 
 
 def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +146,31 @@ def store_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.with_store_attributes(t.delivery_lines, t.stores).select(
         "challan_item_id", "company_id", "branch_id", "store_name", "store_type",
         "dc_date_bypass")
+
+
+def document_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines whose order, delivery and invoice documents disagree."""
+    t = Tables(spark, data_dir)
+    return documents.document_chain_audit(t.sales_order_lines, t.delivery_lines, t.invoice_lines)
+
+
+def run_transport_cost(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, DataFrame]:
+    """Publish the transport cost per delivery and the lines no tariff covers."""
+    t = Tables(spark, data_dir)
+    lines = documents.with_tariffs(t.delivery_lines, t.transport_tariffs)
+    tables = {"costs": documents.transport_cost(lines),
+              "uncovered_lines": lines.filter("tariff_rate is null").drop("tariff_rate")}
+    publish_version(spark, out_root, 1, tables)
+    return {name: read_published(spark, out_root, name) for name in tables}
+
+
+def delivery_transport_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transport cost payable per delivery, from the newest approved tariffs."""
+    return run_transport_cost(
+        spark, data_dir, new_run_dir(spark, "delivery_transport_cost"))["costs"]
+
+
+def receivables_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer in debt owes, by the age of the newest invoices."""
+    t = Tables(spark, data_dir)
+    return ageing.receivables_ageing(t.distributors, t.invoice_lines, AGEING_DAY)

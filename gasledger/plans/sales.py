@@ -21,6 +21,7 @@ YTD_FISCAL_YEAR_END = _dt.date(2025, 6, 30)
 YTD_RUN_DATE = _dt.date(2025, 4, 10)
 YTD_CUTOVER = _dt.date(2024, 6, 30)
 CLOSE_FISCAL_YEAR, CLOSE_QUARTER = 2025, 3
+FORECAST_FROM = _dt.date(2025, 4, 1)
 
 MART_COLUMNS = ["invoice_item_id", "company_id", "branch_id", "customer_id", "invoice_no",
                 "invoice_date", "month", "item_code", "qty_pcs", "qty_kgs", "amount"]
@@ -136,3 +137,22 @@ def document_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
                               order=["invoice_date", "sales_invoice_id"],
                               scope=["company_id", "branch_id"], existing_id_col="invoice_no")
     return numbered.select("sales_invoice_id", "company_id", "branch_id", "new_invoice_no")
+
+
+def run_production_load(spark: SparkSession, data_dir: str, mart_path: str) -> DataFrame:
+    """Append finished production not yet in the mart, partitioned by month."""
+    t = Tables(spark, data_dir)
+    return append_new(spark, marts.production_rows(t.ledger(), t.gas_items), mart_path,
+                      ["movement_id"], partition_by=["month"])
+
+
+def production_mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load finished production into a fresh monthly production mart; return the mart."""
+    out = new_run_dir(spark, "production_mart_load")
+    columns = run_production_load(spark, data_dir, f"{out}/mart").columns
+    return spark.read.parquet(f"{out}/mart").select(*columns)
+
+
+def refill_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refills each tenant is expected to sell per item in the next three months."""
+    return marts.refill_forecast(_mart(Tables(spark, data_dir)), FORECAST_FROM)

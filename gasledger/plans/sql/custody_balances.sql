@@ -1,15 +1,9 @@
--- Damage custody per customer and item from the positive fault columns of approved returns.
-WITH f AS (
-    SELECT company_id, branch_id, vendor_id, item_id, our_fault_qty AS q FROM cylinder_returns
-    WHERE loan_rec_status IN ('HOD_APP', 'APPROVED')
-    UNION ALL
-    SELECT company_id, branch_id, vendor_id, item_id, customer_fault_qty FROM cylinder_returns
-    WHERE loan_rec_status IN ('HOD_APP', 'APPROVED')
-    UNION ALL
-    SELECT company_id, branch_id, vendor_id, item_id, leakage_qty FROM cylinder_returns
-    WHERE loan_rec_status IN ('HOD_APP', 'APPROVED')
-)
-SELECT company_id, branch_id, vendor_id AS customer_id, item_id, 'DAMAGE' AS custody,
-       CAST(sum(q) AS DECIMAL(28,3)) AS qty
-FROM f WHERE q > 0
-GROUP BY company_id, branch_id, vendor_id, item_id
+-- Cylinders in each custody: every transfer adds to the one it enters and takes from the one it leaves.
+WITH moves(transfer_type, custody, sign) AS (VALUES
+    ('DAMAGE', 'DAMAGE', 1), ('SCRAP', 'DAMAGE', -1), ('SCRAP', 'SCRAP', 1),
+    ('REPAIR', 'DAMAGE', -1), ('REPAIR', 'REPAIR', 1), ('REPAIR-DONE', 'REPAIR', -1),
+    ('REPAIR-FAILED', 'REPAIR', -1), ('REPAIR-FAILED', 'SCRAP', 1))
+SELECT company_id, branch_id, customer_id, item_id, custody, CAST(sum(qty * sign) AS DECIMAL(28,3)) AS qty
+FROM stock_transfers JOIN moves USING (transfer_type)
+WHERE transfer_status <> 'CANCELED' AND customer_id IS NOT NULL
+GROUP BY ALL

@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gasledger.operators import ageing
 from gasledger.operators import stock as ops
 from gasledger.plans.common import Tables
 from gasledger.session import new_run_dir
@@ -154,3 +155,8 @@ def stock_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_balance_stream(spark, data_dir, out)
     return latest_snapshot(spark, out).select(*STOCK_KEY, "cur_stock", "cur_avg_rate",
                                               "cur_amount")
+
+
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each store's stock on hand came in how long ago."""
+    return ageing.stock_ageing(Tables(spark, data_dir).ledger(), PERIOD_END)

@@ -12,7 +12,8 @@ import duckdb
 
 TABLES = ["gas_items", "stores", "price_list", "stock_balances", "stock_movements",
           "distributors", "sales_orders", "sales_order_lines", "delivery_lines",
-          "invoice_lines", "cylinder_lots", "cylinder_returns", "customer", "orders",
+          "invoice_lines", "cylinder_lots", "cylinder_returns", "purchase_orders",
+          "customer_requests", "stock_transfers", "transport_tariffs", "customer", "orders",
           "lineitem", "events", "part", "supplier", "nation", "region"]
 
 

@@ -57,8 +57,8 @@ def loop_posting(lots, lines):
                     lot["adj"] += take
                     want -= take
                     out.append((rec_id, ln["return_line_id"], lot["ref"], ln["customer_id"],
-                                ln["item_id"], take, lot["adj"]))
-    return out, refused
+                                ln["item_id"], take, lot))
+    return [(*row, lot["adj"]) for *row, lot in out], refused
 
 
 def _rows(data_dir, table):
@@ -107,7 +107,7 @@ def test_refusal_frees_capacity_for_later_receipts(spark):
     out = ops.post_returns(rets, lots)
     alloc = sorted((r.return_line_id, r.reference_id, r.take, r.adjusted_after)
                    for r in out["allocations"].collect())
-    assert alloc == [(11, 1, D("5.000"), D("5.000")), (11, 2, D("1.000"), D("2.000")),
+    assert alloc == [(11, 1, D("5.000"), D("5.000")), (11, 2, D("1.000"), D("4.000")),
                      (12, 2, D("2.000"), D("4.000"))]
     assert [r.loan_rec_id for r in out["refused"].collect()] == [100]
     rem = sorted((r.return_line_id, r.remainder) for r in out["remainders"].collect())
