@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-import struct
+import re
+from array import array
 
 import regex
 from tokenizers import Tokenizer
@@ -11,6 +12,9 @@ from tokenizers import Tokenizer
 #: Byte-level vocabularies keep printable bytes and shift the others past 255.
 _SHIFTED = [b for b in range(256) if b < 33 or 127 <= b <= 160 or b == 173]
 LETTERS = {b: 256 + i for i, b in enumerate(_SHIFTED)}
+#: Latin and Cyrillic words without combining marks: all that normalising does
+#: to them is lower-casing.
+COMPOSED = re.compile("[!-~\u00a1-\u02af\u0400-\u0482\u048a-\u052f]+")
 
 
 class _Recent(dict):
@@ -48,22 +52,27 @@ class WordEncoder:
     def __init__(self, path: str, remembered: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
+        self.tokenize = self.tokenizer.model.tokenize
+        self.normalize = self.tokenizer.normalizer.normalize_str
         self.pattern = regex.compile(steps[0]["pattern"]["Regex"])
         self.pieces = _Recent(self._piece, remembered)
         self.words = _Recent(self._word, remembered)
 
     def _piece(self, piece: str) -> bytes:
         # The vocabulary writes every byte as a printable letter.
-        letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(LETTERS)
-        ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        plain = piece.isascii() and piece.isprintable()
+        letters = piece if plain else piece.encode().decode("latin-1").translate(LETTERS)
+        return array("I", [token.id for token in self.tokenize(letters)]).tobytes()
 
     def _word(self, word: bytes) -> bytes:
         if word.isalpha():  # of ASCII letters only: no pattern cuts it
             return self.pieces[word.lower().decode()]
         if word[:-1].isalpha() and word[-1] < 128:  # and a mark or digit at its end
             return self.pieces[word[:-1].lower().decode()] + self.pieces[chr(word[-1])]
-        text = self.tokenizer.normalizer.normalize_str(word.decode())
+        text = word.decode()
+        text = text.lower() if COMPOSED.fullmatch(text) else self.normalize(text)
+        if text.isalpha():
+            return self.pieces[text]
         return b"".join([self.pieces[p] for p in self.pattern.findall(text)])
 
     def encode(self, text: str | None) -> bytes:
