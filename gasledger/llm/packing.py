@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.llm.text import quoted
-from gasledger.llm.tokens import WordEncoder
+from gasledger.llm.tokens import word_encoder
 
 TOKENIZER = "word_bpe_49k.json"
 PIECES = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -133,7 +133,7 @@ def pack(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id",
     key_type = table.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
         packer = Packer(limits, TaskContext.get().partitionId() << 32)
 
         def made(id_type: pa.DataType) -> pa.RecordBatch:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer
@@ -49,7 +50,7 @@ class WordEncoder:
     so each different one needs to be encoded only once.
     """
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
         self.tokenize = self.tokenizer.model.tokenize
@@ -80,3 +81,9 @@ class WordEncoder:
         self.words.trim()
         self.pieces.trim()
         return ids
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process: a worker's next task finds the words it has learnt."""
+    return WordEncoder(path)
