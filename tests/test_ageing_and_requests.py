@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 
 from gasledger.plans import orders, purchasing, returnables, sales, stock
@@ -10,7 +12,8 @@ from tests.oracle import assert_same_rows
 
 JOBS = [stock.stock_ageing, orders.receivables_ageing, orders.document_chain_audit,
         orders.delivery_transport_cost, purchasing.purchase_orders, returnables.buffer_pool,
-        returnables.custody_balances, sales.production_mart_load]
+        returnables.custody_balances, returnables.scrap_entitlement,
+        sales.production_mart_load]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -46,6 +49,38 @@ def test_returned_buffer_cylinders_reach_single_open_requests(spark, small_dir,
     assert out["not_applied"].count() == sum(r.outcome != "APPLIED" for r in rows)
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_carrying_forward_keeps_every_open_cylinder(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    before = spark.read.parquet(f"{data_dir}/customer_requests.parquet").collect()
+    out = returnables.run_carry_forward(spark, data_dir, str(tmp_path / "out"))
+    new, after = out["carried"].collect(), out["customer_requests"].collect()
+    due = [r for r in before if r.request_type in ("REPLACEMENT", "LEAKAGE")
+           and r.request_status == "APPROVED"
+           and (r.requested_at is None or r.requested_at.date() < returnables.CARRIED_ON)]
+    open_qty, issued = defaultdict(int), defaultdict(int)
+    for r in due:
+        key = (r.company_id, r.branch_id, r.location_id, r.customer_id, r.request_type,
+               r.sub_request_type, r.item_id)
+        open_qty[key] += (r.opening_qty or 0) + (r.requested_qty or 0)
+        issued[key] += r.issued_qty or 0
+    assert due and len(new) == len(open_qty)
+    for r in new:
+        key = (r.company_id, r.branch_id, r.location_id, r.customer_id, r.request_type,
+               r.sub_request_type, r.item_id)
+        assert (r.opening_qty, r.issued_qty) == (open_qty[key], issued[key])
+    assert len({r.request_item_id for r in new} - {r.request_item_id for r in before}) == len(new)
+    assert len(after) == len(before) + len(new)
+    closed = {r.request_id for r in due}
+    assert all(r.request_status == "CLOSED" for r in after if r.request_id in closed)
+
+
+def test_request_history_is_written_once(spark, small_dir, tmp_path):
+    sizes = [returnables.run_request_history(spark, small_dir, str(tmp_path / "history")).count()
+             for _ in range(2)]
+    assert sizes[0] == sizes[1] > 0
+
+
 def test_forecast_ignores_later_sales(spark, small_dir):
     rows = sales.refill_demand_forecast(spark, small_dir).collect()
     keys = {(r.company_id, r.branch_id, r.item_id) for r in rows}
