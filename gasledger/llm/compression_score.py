@@ -7,10 +7,12 @@ whose chance grows with the number of different bytes seen there, and asks the
 next shorter context, from which the bytes that the longer one has already
 ruled out are excluded. The sum over all bytes is the text's log probability.
 
-All training texts are counted. The trie is pruned to the most frequent
-``max_entries`` so that it can be broadcast. The word-frequency score beside it
-is exact for any vocabulary: tasks hold the most frequent words, and the rest
-is looked up by a join.
+All training texts are counted and every counted context is used. The trie is
+cut into parts by the last bytes of the context, so that a part has all longer
+contexts that end in them, and no task holds the whole trie. Texts that are
+scored together ask each part once for the grams they contain. The
+word-frequency score beside it is exact for any vocabulary: tasks hold the most
+frequent words, and the rest is looked up by a join.
 """
 
 from __future__ import annotations
@@ -18,9 +20,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +37,10 @@ ORDER = 5
 END = b"\xff"  # never part of a text
 #: Bytes that are counted or scored at once.
 CHUNK = 4_000_000
-#: Entries are pruned at counts of 2 ** (level / LEVELS).
-LEVELS = 16
+#: Bytes of text that look up their grams together.
+GROUP = 16_000_000
+#: Grams of up to so many bytes are few, and every part of the trie has them all.
+SHORT = 3
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -69,11 +76,102 @@ def chunks(texts: Iterator[str | None]) -> Iterator[list[list[bytes]]]:
         yield part
 
 
-def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def masked(grams: np.ndarray, n: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different last ``length`` bytes of the grams, with their summed counts."""
+    keys, place = np.unique(grams & np.uint64((1 << 8 * length) - 1), return_inverse=True)
+    return keys, np.bincount(place, n, len(keys)).astype(np.int64)
+
+
+def _dealt(group: int | None, grams: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
+    """The grams as bytes, a row for each part of the trie that knows some of them."""
+    ends = (grams >> np.uint64(8)) & np.uint64((1 << 8 * SHORT) - 1)
+    part = ((ends * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    grams, n = grams[order], n[order]
+    cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+    rows = [(i, a, b) for i, (a, b) in enumerate(pairwise(cuts)) if a < b]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([i for i, _, _ in rows], pa.int32()), pa.array([group] * len(rows), pa.int64()),
+         pa.array([grams[a:b].tobytes() for _, a, b in rows], pa.binary()),
+         pa.array([n[a:b].tobytes() for _, a, b in rows], pa.binary())],
+        names=["part", "group", "grams", "n"])
+
+
+def _count_grams(parts: int):
+    """Counts of the training texts' grams, added up over ``GROUP`` bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+
+        def added() -> pa.RecordBatch:
+            grams, n = (np.concatenate(x) for x in zip(*found, strict=True))
+            return _dealt(None, *masked(grams, n, ORDER + 1), parts)
+
+        for batch in batches:
+            for part in chunks(batch["text"].to_pylist()):
+                keys = grams(part)[0]
+                place, different = pd.factorize(keys)
+                found.append((different, np.bincount(place)))
+                size += len(keys)
+                if size > GROUP:
+                    yield added()
+                    found, size = [], 0
+        if found:
+            yield added()
+    return run
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for the part of the trie whose counts the task reads."""
+    found = [(row["part"], np.frombuffer(row["grams"], np.uint64), np.frombuffer(row["n"], np.int64))
+             for batch in batches for row in batch.to_pylist()]
+    if found:
+        grams, n = masked(*(np.concatenate([f[i] for f in found]) for i in (1, 2)), ORDER + 1)
+        yield pa.RecordBatch.from_pylist([{
+            "part": found[0][0], "group": None, "grams": grams.tobytes(), "n": n.tobytes()}], DEALT)
+
+
+def _short_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in chunks(batch["text"]):
-            keys, n = np.unique(grams(part)[0], return_counts=True)
-            yield pd.DataFrame({"gram": keys.view(np.int64), "n": n})
+        for row in batch.to_pylist():
+            keys, n = masked(np.frombuffer(row["grams"], np.uint64),
+                             np.frombuffer(row["n"], np.int64), SHORT)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)],
+                                             names=["gram", "n"])
+
+
+def _in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbers the texts by group, ``GROUP`` bytes or one text more in each."""
+    first, size = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        lengths = pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = size + np.cumsum(lengths)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(first + (ends - lengths) // GROUP), *batch.columns],
+            names=["group", *batch.schema.names])
+        size = int(ends[-1]) if len(ends) else size
+
+
+def _ask_grams(parts: int):
+    """The different grams of each group of texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, found = None, []
+
+        def asked() -> pa.RecordBatch:
+            different = pd.unique(np.concatenate(found))
+            return _dealt(group, different, np.zeros(len(different), np.uint8), parts)
+
+        for batch in batches:
+            numbers = batch["group"].to_numpy()
+            for number in np.unique(numbers):
+                if number != group and found:
+                    yield asked()
+                    found = []
+                group = int(number)
+                texts = batch["text"].filter(pa.array(numbers == number)).to_pylist()
+                found += [pd.unique(grams(part)[0]) for part in chunks(texts)]
+        if found:
+            yield asked()
+    return run
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,6 +185,11 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "n": [*counts.values(), len(part)]})
 
 
+DEALT = pa.schema([("part", pa.int32()), ("group", pa.int64()), ("grams", pa.binary()),
+                   ("n", pa.binary())])
+DEALT_SQL = "part int, group long, grams binary, n binary"
+
+
 class Table:
     """Numbers by 64-bit key, for looking up millions of keys at once."""
 
@@ -193,47 +296,90 @@ def build_model(order: np.ndarray, gram: np.ndarray, n: np.ndarray) -> ByteModel
     return model
 
 
-def train(texts: DataFrame, max_entries: int = 1_000_000) -> ByteModel:
-    """Count all grams of ``text`` and build the model from the most frequent."""
-    longest = stage(texts.select("text").mapInPandas(_count_grams, "gram long, n long")
-                    .groupBy("gram").agg(F.sum("n").alias("n")), "compression_score")
-    orders = F.array(*[F.struct(
-        F.lit(k).alias("order"),
-        F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram"))
-        for k in range(ORDER + 1)])
-    level = F.floor(F.log2("n") * LEVELS)
-    counted = stage(longest.select("n", F.explode(orders).alias("at")).groupBy("at").agg(
-        F.sum("n").alias("n")).select("at.order", "at.gram", "n", level.alias("level")),
-        "compression_score")
-    # A context is at least as frequent as any longer one, so one threshold for
-    # all orders leaves every kept entry its shorter contexts.
-    levels = counted.groupBy("level").count().orderBy(F.desc("level")).toPandas()
-    within = levels["level"][levels["count"].cumsum() <= max_entries]
-    kept = counted.filter(F.col("level") >= int(within.min() if len(within) else 0))
-    entries = kept.select("order", "gram", "n").toArrow()
-    return build_model(*(entries[c].to_numpy() for c in entries.column_names))
-
-
-def _scorer(model, frequent):
-    """Per text: its score, its words' sum over the frequent ones, and the rest."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def part_model(short: tuple[np.ndarray, np.ndarray], grams: np.ndarray,
+               n: np.ndarray) -> ByteModel:
+    """The model of one part of the trie, from the short grams of all texts and
+    the longest grams of the part."""
+    counts = [masked(*(short if k < SHORT else (grams, n)), k + 1) for k in range(ORDER + 1)]
+    return build_model(np.repeat(np.arange(ORDER + 1), [len(c[0]) for c in counts]),
+                       *(np.concatenate([c[i] for c in counts]) for i in (0, 1)))
+
+
+def _answer(short):
+    """Log probabilities of the asked grams; the part's counts come first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted, model = (np.empty(0, np.uint64), np.empty(0, np.int64)), None
+        for batch in batches:
+            for row in batch.to_pylist():
+                asked = np.frombuffer(row["grams"], np.uint64)
+                if row["group"] is None:
+                    counted = asked, np.frombuffer(row["n"], np.int64)
+                    continue
+                model = model or part_model(short.value, *counted)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["group"]]), pa.array([row["grams"]], pa.binary()),
+                     pa.array([model.logs(asked).tobytes()], pa.binary())],
+                    names=["group", "grams", "logs"])
+    return run
+
+
+def gram_logs(texts: DataFrame, training: DataFrame) -> DataFrame:
+    """Log probabilities of all grams of each ``group`` of texts, as bytes:
+    ``group``, ``grams``, ``logs``. A group has a row for each part of the trie."""
+    spark = texts.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = stage(training.select("text").mapInArrow(_count_grams(parts), DEALT_SQL)
+                    .repartitionById(parts, F.col("part")).mapInArrow(_add_counts, DEALT_SQL),
+                    "compression_score")
+    found = (counted.mapInArrow(_short_grams, "gram long, n long").groupBy("gram")
+             .agg(F.sum("n").alias("n")).toArrow())
+    short = spark.sparkContext.broadcast(
+        (found["gram"].to_numpy().astype(np.uint64), found["n"].to_numpy()))
+    asked = texts.select("group", "text").mapInArrow(_ask_grams(parts), DEALT_SQL)
+    return (counted.unionByName(asked).repartitionById(parts, F.col("part"))
+            .sortWithinPartitions(F.col("group").asc_nulls_first())
+            .mapInArrow(_answer(short), "group long, grams binary, logs binary"))
+
+
+def _scorer(frequent):
+    """Per text: its score, its words' sum over the frequent ones, and the rest.
+
+    The log probabilities of a group's grams come before its texts.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs, row = frequent.value, TaskContext.get().partitionId() << 40
+        group, answers, table = None, [], None
         for batch in batches:
-            done = 0
-            for part in chunks(batch["text"]):
-                keys, begins = grams(part)
-                score = np.add.reduceat(model.value.logs(keys), begins) / np.log(10)
-                found = [[logs[w] for w in (*words, b"") if w in logs] for words in part]
-                yield pd.DataFrame({
-                    "row": np.arange(row, row + len(part)),
-                    "id": batch["id"].iloc[done:done + len(part)].to_numpy(),
-                    "n_tokens": [len(words) + 1 for words in part],
-                    "frequent": [len(f) for f in found], "base": [sum(f) for f in found],
-                    "score": score,
-                    "others": [[w.decode() for w in (*words, b"") if w not in logs]
-                               for words in part]})
-                done += len(part)
-                row += len(part)
+            numbers, is_text = batch["group"].to_numpy(), batch["text"].is_valid().to_numpy(False)
+            changes = (np.diff(numbers) != 0) | (np.diff(is_text.astype(int)) != 0)
+            for a, b in pairwise([0, *(np.flatnonzero(changes) + 1), len(numbers)]):
+                if a == b:
+                    continue
+                if numbers[a] != group:
+                    group, answers, table = numbers[a], [], None
+                same = batch.slice(a, b - a)
+                if not is_text[a]:
+                    answers += zip(same["grams"].to_pylist(), same["logs"].to_pylist(), strict=True)
+                    continue
+                if table is None:
+                    table = Table(np.frombuffer(b"".join(g for g, _ in answers), np.uint64),
+                                  np.frombuffer(b"".join(x for _, x in answers), float))
+                    answers = []
+                done = 0
+                for part in chunks(same["text"].to_pylist()):
+                    keys, begins = grams(part)
+                    score = np.add.reduceat(table.find(keys)[1], begins) / np.log(10)
+                    found = [[logs[w] for w in (*words, b"") if w in logs] for words in part]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.arange(row, row + len(part))), same["id"].slice(done, len(part)),
+                        pa.array([len(words) + 1 for words in part], pa.int64()),
+                        pa.array([len(f) for f in found], pa.int64()),
+                        pa.array([float(sum(f)) for f in found]), pa.array(score),
+                        pa.array([[w.decode() for w in (*words, b"") if w not in logs]
+                                  for words in part], pa.list_(pa.string()))],
+                        names=["row", "id", "n_tokens", "frequent", "base", "score", "others"])
+                    done += len(part)
+                    row += len(part)
     return run
 
 
@@ -250,7 +396,6 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
     spark = docs.sparkSession
     text = F.coalesce(quoted(text_col), F.lit("")).alias("text")
     texts = training.select(text)
-    model = spark.sparkContext.broadcast(train(texts))
     counts = stage(texts.mapInPandas(_count_words, "word string, n long")
                    .groupBy("word").agg(F.sum("n").alias("n")), "compression_score")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -262,8 +407,12 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
 
     table = docs.select(quoted(id_col).alias("id"), text)
     kind = table.schema["id"].dataType.simpleString()
-    scored = stage(table.mapInPandas(
-        _scorer(model, known), f"row long, id {kind}, n_tokens long, frequent long, base double, "
+    grouped = stage(table.mapInArrow(_in_groups, f"group long, id {kind}, text string"),
+                    "compression_score")
+    together = grouped.unionByName(gram_logs(grouped, texts), allowMissingColumns=True)
+    scored = stage(together.repartition("group").sortWithinPartitions(
+        "group", F.col("text").isNotNull()).mapInArrow(
+        _scorer(known), f"row long, id {kind}, n_tokens long, frequent long, base double, "
                                "score double, others array<string>"), "compression_score")
     log = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / scale)
     others = (scored.select("row", F.explode("others").alias("word")).join(counts, "word", "left")
