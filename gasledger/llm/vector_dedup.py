@@ -7,14 +7,15 @@ many bits as there are tables, they differ in at most one bit of some table, so
 looking up each part and its one-bit neighbours finds the pair. All candidates
 are ranked again by the cosine of the original vectors.
 
-The rotation is fitted on at most about ``sample`` vectors; every vector is
-indexed. With five tables the search finds a pair at a cosine of 0.98 with a
+Vectors of different length are never near, so each length has a rotation of its
+own, fitted on at most about ``sample`` vectors; every vector is indexed. With five tables the search finds a pair at a cosine of 0.98 with a
 probability over 0.99. Equal vectors are searched once for all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -54,47 +55,67 @@ def fit_rotation(vectors: np.ndarray, bits: int, rounds: int = 50) -> np.ndarray
     return axes @ turn
 
 
-def _coder(rotation: np.ndarray):
+def fit_rotations(table: DataFrame, sample: int) -> dict[int, np.ndarray]:
+    """A rotation for each length that some vector with a direction has."""
+    able = (F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+            & F.exists("vector", lambda x: x != 0))
+    usable = table.filter(able).withColumn("length", F.size("vector"))
+    sizes = usable.groupBy("length").agg(F.count(F.lit(1)).alias("count"))
+    picked = usable.join(F.broadcast(sizes), "length").filter(
+        F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * F.col("count") < sample * 1_000_000)
+    rows = picked.select("length", "vector").sort("length").toLocalIterator()
+    return {length: fit_rotation(np.array([unit(row["vector"]) for row in same]), CODE_BITS)
+            for length, same in groupby(rows, key=lambda row: row["length"])}
+
+
+def _coder(rotations: dict[int, np.ndarray]):
     """Turns batches of (id, label, vector) into unit vectors with codes."""
-    weights = np.uint64(1) << np.arange(rotation.shape[1], dtype=np.uint64)
+    weights = np.uint64(1) << np.arange(CODE_BITS, dtype=np.uint64)
+
+    def code(u: np.ndarray) -> int:
+        signs = u @ rotations[len(u)] >= 0
+        return int((signs * weights[:len(signs)]).sum().astype(np.int64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = [unit(v.as_py()) for v in batch["vector"]]
-            units = [u if u is not None and len(u) == len(rotation) else None for u in units]
-            codes = [None if u is None else int((((u @ rotation) >= 0) * weights).sum()
-                                                .astype(np.int64)) for u in units]
+            codes = [None if u is None else code(u) for u in units]
+            bits = [None if u is None else rotations[len(u)].shape[1] for u in units]
             twins = [None if u is None else xxhash.xxh3_128_digest(u.tobytes()) for u in units]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["label"], pa.array(units, pa.list_(pa.float64())),
-                 pa.array(codes, pa.int64()), pa.array(twins, pa.binary())],
-                names=["id", "label", "unit", "code", "twin"])
+                 pa.array(codes, pa.int64()), pa.array(bits, pa.int32()),
+                 pa.array(twins, pa.binary())],
+                names=["id", "label", "unit", "code", "bits", "twin"])
 
     return run
 
 
-def _part(code: Column, table: int, bits: int) -> Column:
+def _part(code: Column, table: int) -> Column:
     shifted = F.shiftrightunsigned(code, table * TABLE_BITS)
-    return shifted.bitwiseAND(F.lit((1 << min(TABLE_BITS, bits - table * TABLE_BITS)) - 1))
+    return shifted.bitwiseAND(F.lit((1 << min(TABLE_BITS, CODE_BITS - table * TABLE_BITS)) - 1))
 
 
-def candidate_pairs(coded: DataFrame, bits: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of one label whose codes are near in some table, once each."""
-    tables = range(-(-bits // TABLE_BITS))
-    parts = F.array(*[F.struct(F.lit(t).alias("table"), _part(F.col("code"), t, bits).alias("part"))
+def candidate_pairs(coded: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of one label and length whose codes are near in some
+    table, once each. A code has only the tables that its ``bits`` reach."""
+    tables = range(-(-CODE_BITS // TABLE_BITS))
+    parts = F.array(*[F.struct(F.lit(t).alias("table"), _part(F.col("code"), t).alias("part"))
                       for t in tables])
-    stored = coded.select("id", "label", "code", F.explode(parts).alias("at")).select(
-        F.col("id").alias("a"), "label", F.col("code").alias("code_a"), "at.table", "at.part")
+    used = F.filter(parts, lambda at: at["table"] * TABLE_BITS < F.col("bits"))
+    stored = coded.select("id", "label", F.size("unit").alias("length"), "code",
+                          F.explode(used).alias("at")).select(
+        F.col("id").alias("a"), "label", "length", F.col("code").alias("code_a"), "at.table", "at.part")
     flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << i).cast("long") for i in range(TABLE_BITS)])
-    asked = (stored.select(F.col("a").alias("b"), "label", F.col("code_a").alias("code_b"), "table",
-                           "part", F.explode(flips).alias("flip"))
+    asked = (stored.select(F.col("a").alias("b"), "label", "length",
+                           F.col("code_a").alias("code_b"), "table", "part", F.explode(flips).alias("flip"))
              .withColumn("part", F.col("part").bitwiseXOR(F.col("flip"))).drop("flip"))
-    met = stored.join(asked, ["label", "table", "part"]).filter("a < b")
+    met = stored.join(asked, ["label", "length", "table", "part"]).filter("a < b")
     apart = F.col("code_a").bitwiseXOR(F.col("code_b"))
     # Several tables may find a pair; the first one that does reports it.
     first = F.lit(0)
     for t in reversed(tables):
-        first = F.when(F.bit_count(_part(apart, t, bits)) <= 1, F.lit(t)).otherwise(first)
+        first = F.when(F.bit_count(_part(apart, t)) <= 1, F.lit(t)).otherwise(first)
     return met.filter(F.col("table") == first).select("a", "b")
 
 
@@ -103,29 +124,23 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, id_col: str = "vec_id
                  sample: int = 10_000) -> DataFrame:
     """One row per vector: ``id_col``, ``n_links``, ``component_id``, ``kept``.
 
-    Vectors of equal label are linked if their cosine is at least ``cosine``.
-    Vectors that are NULL, zero, hold a NULL or non-finite part, differ in
-    length from the rest or have no label link with nothing.
+    Vectors of equal label and length are linked if their cosine is at least
+    ``cosine``. Vectors that are NULL, zero, hold a NULL or non-finite part or
+    have no label link with nothing.
     """
     table = vectors.select(quoted(id_col).alias("id"), quoted(label_col).alias("label"),
                            quoted(vector_col).alias("vector"))
-    share = min(1.0, sample / max(1, table.count()))
-    picked = table.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-    known = [u for row in picked.select("vector").toLocalIterator()
-             if (u := unit(row["vector"])) is not None]
-    length = max(map(len, known), default=1)
-    known = [u for u in known if len(u) == length] or [np.ones(1)]
-    rotation = fit_rotation(np.array(known), CODE_BITS)
+    rotations = fit_rotations(table, sample)
 
     kinds = {c: table.schema[c].dataType.simpleString() for c in ("id", "label")}
     coded = stage(table.mapInArrow(
-        _coder(rotation), f"id {kinds['id']}, label {kinds['label']}, unit array<double>, "
-                          "code long, twin binary"), "vector_dedup")
+        _coder(rotations), f"id {kinds['id']}, label {kinds['label']}, unit array<double>, "
+                          "code long, bits int, twin binary"), "vector_dedup")
     able = coded.filter("code is not null and label is not null and id is not null")
     twins = stage(able.groupBy("label", "twin").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("unit").alias("unit"),
-        F.first("code").alias("code")), "vector_dedup")
-    pairs = candidate_pairs(twins, rotation.shape[1])
+        F.first("code").alias("code"), F.first("bits").alias("bits")), "vector_dedup")
+    pairs = candidate_pairs(twins)
     for side in ("a", "b"):
         pairs = pairs.join(twins.select(F.col("id").alias(side), F.col("unit").alias(f"unit_{side}"),
                                         F.col("copies").alias(f"copies_{side}")), side)

@@ -45,3 +45,14 @@ def test_near_vectors(spark):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True)
                for i in range(900, 905))
     assert vector_dedup.near_vectors(table.limit(0)).count() == 0
+
+
+def test_near_vectors_of_each_length_are_found(spark):
+    base = np.random.default_rng(5).normal(size=(60, 33))
+    rows = [(i, base[i // 2, :32].tolist(), 1) for i in range(80)]
+    rows += [(100 + i, (base[50 + i // 2] * (i + 1)).tolist(), 1) for i in range(4)]
+    rows += [(200, [1.0, 2.0], 1), (201, [1.0, 2.01], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = vector_dedup.near_vectors(table).collect()
+    assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in got} == {
+        (i, 1, i - i % 2) for i, *_ in rows}
