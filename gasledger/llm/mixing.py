@@ -1,7 +1,7 @@
-"""Mixing sources to target weights by drawing fixed-length blocks.
+"""Mixing sources to target weights by drawing blocks of words.
 
 The words of a source, document after document, are laid end to end and cut
-into blocks of equal length. A target says how many words the mix takes from
+into blocks whose lengths differ by one word at most. A target says how many words the mix takes from
 the source, and so how many slots it fills with the source's blocks. Every slot
 falls into one of the output shards by a hash, which makes a shard's counts of
 the sources multinomial draws while each source's total stays exact. A
@@ -84,18 +84,28 @@ def _laid_out(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         (F.col("offset") + F.col("inner")).alias("start"))
 
 
+def _with_blocks(table: DataFrame, block_words: int) -> DataFrame:
+    """Adds how a source is cut: into ``blocks``, the first ``longer`` of which
+    have ``shorter`` + 1 words and the others ``shorter``."""
+    return (table.withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+            .withColumn("shorter", F.expr("source_size div blocks"))
+            .withColumn("longer", F.expr("source_size % blocks")))
+
+
 def draw_slots(targets: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The mix, a row per slot: ``shard``, ``source_no``, ``block``, ``turn``, ``words``.
 
     ``turn`` counts the runs through the source's blocks. ``words`` is the
-    block length but for a source's last slot, which takes what is left of the
-    target.
+    block length but for the last turn, whose slots share what is left of the
+    target evenly, so that each source meets its target to the word.
     """
     quota = F.round("target").cast("long")
-    plan = targets.filter(quota > 0).select(
-        "source_no", quota.alias("quota"),
-        F.ceil(F.col("source_size") / block_words).alias("blocks"),
-        F.ceil(quota / block_words).alias("slots"))
+    plan = targets.filter(quota > 0).select("source_no", "source_size", quota.alias("quota"))
+    plan = (_with_blocks(plan, block_words)
+            .withColumn("rest", F.col("quota") % F.col("source_size"))
+            .withColumn("last_slots", F.least("blocks", F.expr(
+                "(rest + shorter - 1) div shorter")))
+            .withColumn("slots", F.expr("quota div source_size * blocks + last_slots")))
     shards = F.ceil(F.sum("slots").over(Window.partitionBy()) / SLOTS_PER_SHARD)
     # Runs of slots first, then the slots of each run: no task makes them all.
     tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -110,10 +120,17 @@ def draw_slots(targets: DataFrame, block_words: int, seed: int) -> DataFrame:
     step = F.element_at(steps, (F.pmod(draw, F.size(steps)) + 1).cast("int"))
     block = F.pmod((F.col("slot") % F.col("blocks")) * (step % F.col("blocks"))
                    + F.pmod(draw, F.col("blocks")), F.col("blocks"))
+    slots = slots.withColumn("block", block).withColumn("place", F.col("slot") % F.col("blocks"))
+    whole = F.col("shorter") + (F.col("block") < F.col("longer")).cast("long")
+    shared = F.expr("rest div last_slots + cast(place < rest % last_slots as long)")
+    # So little may be missing from a whole turn that some slots just leave out a word.
+    missing = F.col("source_size") - F.col("rest")
+    words = (F.when(F.col("turn") < F.expr("quota div source_size"), whole)
+             .when(F.col("rest") <= F.col("shorter") * F.col("blocks"), shared)
+             .otherwise(whole - (F.col("place") < missing).cast("long")))
     return slots.select(
         F.pmod(F.xxhash64("source_no", "slot", F.lit(seed)), F.col("shards")).alias("shard"),
-        "source_no", block.alias("block"), "turn",
-        F.least(F.lit(block_words), F.col("quota") - F.col("slot") * block_words).alias("words"))
+        "source_no", "block", "turn", words.alias("words"))
 
 
 def draw_words(docs: DataFrame, weights: tuple[float, ...], share: float, repeats: int = 2,
@@ -129,14 +146,18 @@ def draw_words(docs: DataFrame, weights: tuple[float, ...], share: float, repeat
     sizes = stage(docs.select(quoted(id_col).alias("id"), quoted(source_col).alias("source"),
                               word_count(quoted(text_col)).alias("size")), "mixing")
     targets = stage(source_targets(sizes, weights, share, repeats), "mixing")
-    laid = stage(_laid_out(sizes, targets), "mixing")
-    b = block_words
+    laid = _with_blocks(stage(_laid_out(sizes, targets), "mixing"), block_words)
+
+    def block_of(word: str) -> str:
+        return (f"if({word} < longer * (shorter + 1), ({word}) div (shorter + 1), "
+                f"longer + ({word} - longer * (shorter + 1)) div shorter)")
+
     # The empty text touches no block; outer explode keeps its row.
     touched = F.when(F.col("size") > 0, F.expr(
-        f"sequence(start div {b}, (start + size - 1) div {b})"))
+        f"sequence({block_of('start')}, {block_of('start + size - 1')})"))
     pieces = laid.withColumn("block", F.explode_outer(touched))
-    slots = draw_slots(targets, b, seed)
-    begin = F.col("block") * b
+    slots = draw_slots(targets, block_words, seed)
+    begin = F.col("block") * F.col("shorter") + F.least("block", "longer")
     first = F.greatest("start", begin)
     last = F.least(F.col("start") + F.col("size"), begin + F.col("words"))
     taken = F.col("words").isNotNull() & (last > first)
