@@ -18,7 +18,10 @@ from gasledger.sources import read_table
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; a NULL, empty or letterless text goes."""
-    judged = docs.withColumn("_language", language.predicted(docs, language.fit(docs), F.col("text")))
+    model = language.fit(docs)
+    if not model.languages:  # without labels there is nothing to tell languages by
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judged = docs.withColumn("_language", language.predicted(docs, model, F.col("text")))
     return judged.filter(F.col("_language.lang_pred") != language.UNDETERMINED).drop("_language")
 
 
