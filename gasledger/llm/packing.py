@@ -35,14 +35,16 @@ PIECES = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.bi
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence holds at most; ``loss`` defaults to ``tokens``."""
+    """What one sequence holds at most; ``segments`` and ``loss`` default to
+    ``tokens``, which they then never reach first."""
 
     tokens: int = 2048
-    segments: int = 64
+    segments: int | None = None
     loss: int | None = None
 
     def room(self) -> np.ndarray:
-        return np.array([self.tokens, self.segments, self.loss or self.tokens], float)
+        return np.array([self.tokens, self.segments or self.tokens,
+                         self.loss or self.tokens], float)
 
 
 @dataclass
