@@ -69,18 +69,19 @@ def _disguised(text: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), letter), "")
 
 
-def _name(entity: Column, key: str, attempt: Column) -> Column:
+def _name(entity: Column, key: str, attempt: int) -> Column:
     """Title, then a made-up name of the title's gender. The surname depends on
-    the old surname alone, so the short and the full form stay related."""
+    the old surname alone, so the short and the full form stay related. Each
+    attempt adds a syllable to it, so there are enough for any number of names."""
     title = F.regexp_extract(entity, r"^\S+ ", 0)
     names = F.split(F.regexp_replace(entity, r"^\S+ ", ""), " ")
     surname, given = F.element_at(names, -1), F.element_at(names, 1)
     female = title.rlike(rf"^(?:{FEMALE})\b")
 
     def made(script: str) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), surname, attempt), 256)
-        parts = [_pick(digest, 0, STARTS[script]), _pick(digest, 1, MIDDLES[script]),
-                 _pick(digest, 2, MIDDLES[script]), _pick(digest, 3, MIDDLES[script])]
+        digest = F.sha2(F.concat_ws("|", F.lit(key), surname, F.lit(attempt)), 256)
+        parts = [_pick(digest, 0, STARTS[script]),
+                 *[_pick(digest, i, MIDDLES[script]) for i in range(1, 4 + attempt)]]
         first = F.sha2(F.concat_ws("|", F.lit(key), given), 256)
         ends = GIVEN_ENDS[script]
         whole = F.concat(_pick(first, 0, STARTS[script]), _pick(first, 1, MIDDLES[script]),
@@ -91,15 +92,15 @@ def _name(entity: Column, key: str, attempt: Column) -> Column:
     return F.when(surname.rlike(r"\p{IsCyrillic}"), made("cyrillic")).otherwise(made("latin"))
 
 
-def surrogate(entity: Column, key: str, attempt: Column) -> Column:
+def surrogate(entity: Column, key: str, attempt: int) -> Column:
     """The ``attempt``-th choice for an entity."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), entity, attempt), 256)
+    digest = F.sha2(F.concat_ws("|", F.lit(key), entity, F.lit(attempt)), 256)
 
     def is_a(kind: str) -> Column:
         return entity.rlike(f"^(?:{PATTERNS[kind]})$")
 
     # Short names before the at sign leave little choice; later attempts add digits.
-    more = F.when(attempt > 0, _draw(digest, -1, 1_000_000).cast("string")).otherwise("")
+    more = _draw(digest, -1, 1_000_000).cast("string") if attempt else F.lit("")
     mail = F.concat(_disguised(F.substring_index(entity, "@", 1), digest), more,
                     F.lit("@example.net"))
     network = F.concat_ws(".", *[(_draw(digest, i, 254) + 1).cast("string") for i in range(4)])
@@ -119,7 +120,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     entities = stage(entities.select("entity").distinct(), "surrogates")
     left, settled, attempt = entities, None, 0
     while True:
-        drawn = left.select("entity", surrogate(F.col("entity"), key, F.lit(attempt))
+        drawn = left.select("entity", surrogate(F.col("entity"), key, attempt)
                             .alias("surrogate"))
         taken = entities.select(F.col("entity").alias("surrogate"))
         if settled is not None:
