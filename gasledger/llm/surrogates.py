@@ -3,7 +3,8 @@
 Mail addresses, phone numbers, network addresses, card, bank and social
 security numbers, and names after a title are found by pattern. Each different
 entity gets one surrogate for the whole corpus, derived from the entity and a
-secret key, so that mentions of one person stay mentions of one person. A
+secret key, so that mentions of one person stay mentions of one person. Where a
+text repeats such a name or surname without the title, it is replaced too. A
 surrogate keeps the format (digits stay digits, letters keep their case and
 script) and a name keeps its gender. Mail addresses move to a reserved domain.
 
@@ -39,6 +40,11 @@ SCRIPTS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "01234567
            "àâäçéèêëíîïñóôöúûüß", "ÀÂÄÇÉÈÊËÍÎÏÑÓÔÖÚÛÜ",
            "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ",
            "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
+#: For letters outside these rows, by the first class that has them.
+OTHER_LETTERS = ((r"\p{IsHan}", "天地人山水火木金土日月星風雨雪花"), (r"\p{IsArabic}", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي"),
+                 (r"\p{IsHebrew}", "אבגדהוזחטיכלמנסעפצקרשת"), (r"\p{IsHangul}", "가나다라마바사아자차카타파하"),
+                 (r"\p{IsHiragana}", "あいうえおかきくけこさしすせそ"), (r"\p{IsKatakana}", "アイウエオカキクケコサシスセソ"),
+                 (r"\p{IsDevanagari}", "कखगघचछजझटठडढतथदध"), (r"[\p{L}\p{N}]", SCRIPTS[0]))
 STARTS = {"latin": ("Al", "Ber", "Cor", "Da", "El", "Fer", "Gil", "Hel", "Is", "Jor", "Kar", "Lor"),
           "cyrillic": ("Ал", "Бор", "Вер", "Да", "Ел", "Зин", "Ил", "Кар", "Лар", "Мар", "Ол", "Том")}
 MIDDLES = {"latin": ("an", "ber", "den", "fil", "gor", "hal", "lin", "mon", "nes", "ron", "sel", "vin"),
@@ -61,6 +67,10 @@ def _disguised(text: Column, digest: Column) -> Column:
     """Letters and digits replaced within their script, case and kind."""
     def letter(c: Column, i: Column) -> Column:
         out = c
+        for kind, row in reversed(OTHER_LETTERS):
+            others = F.replace(F.lit(row), c, F.lit(""))
+            other = F.substring(others, _draw(digest, i, len(row) - 1).cast("int") + 1, F.lit(1))
+            out = F.when(c.rlike(kind), other).otherwise(out)
         for row in SCRIPTS:
             other = F.substring(F.lit(row), _draw(digest, i, len(row)).cast("int") + 1, F.lit(1))
             out = F.when(F.instr(F.lit(row), c) > 0, other).otherwise(out)
@@ -134,6 +144,23 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
+def _with_untitled(known: DataFrame) -> DataFrame:
+    """The surrogates of each text's entities, and those of its names without
+    title: the full name and the surname, marked as ``untitled``."""
+    def forms(name: str) -> list[Column]:
+        whole = F.regexp_replace(name, r"^\S+ ", "")
+        return [whole, F.substring_index(whole, " ", -1)]
+
+    pairs = [F.struct(old.alias("entity"), new.alias("surrogate"))
+             for old, new in zip(forms("entity"), forms("surrogate"), strict=True)]
+    untitled = (known.filter(F.col("entity").rlike(f"^(?:{PATTERNS['name']})$"))
+                .select("id", F.explode(F.array(*pairs)).alias("pair"))
+                .select("id", "pair.entity", "pair.surrogate", F.lit(True).alias("untitled")))
+    return (known.select("id", "entity", "surrogate", F.lit(False).alias("untitled"))
+            .unionByName(untitled).groupBy("id", "entity")
+            .agg(F.min("surrogate").alias("surrogate"), F.max("untitled").alias("untitled")))
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """The documents with surrogates in their texts, and ``n_entities`` replaced.
@@ -151,12 +178,20 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id",
         F.col("row").getField(id_col).alias("id"),
         F.explode(F.array_distinct("entities")).alias("entity")).distinct(), "surrogates")
     chosen = stage(surrogates(mentions, key), "surrogates")
-    maps = mentions.join(chosen, "entity").groupBy("id").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("new"))
-    parts = F.split(text, ANY, -1)
+    maps = _with_untitled(mentions.join(chosen, "entity")).groupBy("id").agg(
+        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("new"),
+        F.array_sort(F.collect_list(F.when(F.col("untitled"), F.struct(
+            (-F.length("entity")).alias("order"), F.col("entity").alias("name"))))).alias("names"))
+    # Longer names come first, as the first one that fits is taken.
+    pattern = F.when(F.size("names") > 0, F.concat(
+        F.lit(ANY + r"|(?<![\p{L}\p{N}_])(?:"), F.array_join(F.col("names.name"), "|"),
+        F.lit(r")(?![\p{L}\p{N}_])"))).otherwise(F.lit(ANY))
+    parts = F.split(text, pattern, -1)
     rewritten = F.array_join(F.zip_with(parts, "entities", lambda part, entity: F.concat(
         part, F.coalesce(F.element_at("new", entity), F.lit("")))), "")
-    dirty = found.filter(~clean).join(maps, F.col("row").getField(id_col).eqNullSafe(F.col("id")))
+    dirty = (found.filter(~clean)
+             .join(maps, F.col("row").getField(id_col).eqNullSafe(F.col("id")))
+             .withColumn("entities", F.regexp_extract_all(text, pattern, F.lit(0))))
     return found.filter(clean).select(
         *[F.col("row").getField(c).alias(c) for c in names],
         F.lit(0).alias("n_entities")).unionByName(dirty.select(
