@@ -4,8 +4,8 @@ Known kinds of secrets are found by pattern. Any other key or password shows by
 its token efficiency: a tokenizer's vocabulary holds the common pieces of words
 and names, so ordinary strings need few tokens, while random ones need about
 one for every two characters. A string is suspicious if it has fewer than
-``RATIO`` characters per token. Digests and identifiers (hexadecimal numbers,
-UUIDs, plain numbers, words joined by marks) look alike but are no secrets, and
+``RATIO`` letters and digits per token, marks left out, both as it stands and in
+lower case. Digests, UUIDs and plain numbers look alike but are no secrets, and
 are excluded.
 """
 
@@ -34,12 +34,15 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "random")
 
 #: Strings of one word to be judged by their tokens.
-LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-RATIO = 2.2
+SHORTEST = 12
+LONG = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+MARKS = re.compile(r"[+/_=-]+")
+#: Of the names and long words in Python's standard library about 1 in 100 have
+#: fewer; of random strings in lower case, 9 in 10, and of mixed ones nearly all.
+RATIO = 2.0
 KNOWN = re.compile(
     r"[0-9a-fA-F]+|[0-9]+([-_/+=][0-9]+)*"  # digests and numbers
-    r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
-    r"|[^A-Za-z]*([A-Z]?[a-z]+|[A-Z]+)([-_/+=]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[-_/+=]*")  # names
+    r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")  # UUIDs
 
 Span = tuple[int, int, int]
 
@@ -57,12 +60,19 @@ def patterns(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def looks_random(string: str, encoding: tiktoken.Encoding, ratio: float) -> bool:
+    """Whether the string has few letters and digits per token in either case."""
+    size = len(MARKS.sub("", string))
+    return size >= SHORTEST and all(
+        size < ratio * sum(len(encoding.encode_ordinary(part)) for part in MARKS.split(form))
+        for form in (string.lower(), string))
+
+
 def random_strings(text: str, encoding: tiktoken.Encoding, ratio: float) -> list[Span]:
     """Long strings that have few characters per token, unless known to be harmless."""
     spans = []
     for m in LONG.finditer(text):
-        if (not KNOWN.fullmatch(m[0])
-                and len(m[0]) < ratio * len(encoding.encode_ordinary(m[0]))):
+        if not KNOWN.fullmatch(m[0]) and looks_random(m[0], encoding, ratio):
             spans.append((m.start(), 3, m.end()))
     return spans
 
