@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasledger.llm import (
+    complement_packing,
     compression_score,
     exact_dedup,
     language,
     mixing,
     near_dedup,
     packing,
+    phrases,
     secrets,
     surrogates,
     url_rules,
     vector_dedup,
+    whitening,
 )
 from gasledger.sources import read_table
 
@@ -123,3 +126,39 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
         count("hex").alias("n_hex"), F.sha2(joined(by_pattern), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"), count("random").alias("n_random"))
+
+
+def whole_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of as few sequences of 1024 tokens as possible."""
+    pieces = complement_packing.pack_whole(read_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their 32 leading components, a row per component.
+
+    The vectors are turned into whole numbers first, so that each one's distance
+    from the mean (``deviation``, times the squared number of vectors) is exact.
+    """
+    vectors = whitening.usable(read_table(spark, data_dir, "embeddings"), "embedding").select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+        .alias("x"))
+    models = whitening.fit(vectors, "x")
+    learnt = spark.createDataFrame(
+        [(size, m.count, m.sums(), m.total, m.identity_error, [float(v) for v in m.variances])
+         for size, m in models.items()],
+        "size int, n long, sums array<long>, total double, identity_error double, variances array<double>")
+    apart = F.aggregate(F.zip_with("x", "sums", lambda x, s: F.col("n") * x - s),
+                        F.lit(0).cast("long"), lambda total, d: total + d * d)
+    return (vectors.withColumn("size", F.size("x")).join(F.broadcast(learnt), "size")
+            .select("vec_id", "n", apart.alias("deviation"), "identity_error", "total", "variances",
+                    F.posexplode(whitening.whitened(F.col("x"), models)).alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+                    (F.get("variances", F.col("at")) / F.col("total")).alias("explained"),
+                    "identity_error"))
