@@ -6,8 +6,8 @@ falls back to its last three letters, then two, then one. A text belongs to the
 language with the highest sum over all its words.
 
 The model is fitted on at most about ``sample`` labelled rows, picked by a hash
-of the id, and keeps the ``max_units`` words and letter groups that are most
-frequent within their language, which bounds what is broadcast.
+of the id, which bounds what is broadcast. It holds hashes of its words and letter
+groups in arrays, so that every Python worker only needs a few megabytes for it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 4
 #: Words whose scores a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+#: Log frequency of what a language does not have.
+LEAST = 1e-7
 
 
 def letter_groups(word: str, length: int) -> list[str]:
@@ -54,15 +57,28 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language: row ``units[u]`` of ``scores`` for unit u."""
+    """Log frequencies per language: row ``i`` of ``scores`` for the unit whose hash
+    is ``hashes[i]``; the last row is for unknown ones."""
 
     languages: list[str]
-    units: dict[str, int]
+    hashes: np.ndarray
     scores: np.ndarray
 
+    def find(self, units: list[str]) -> np.ndarray:
+        """Row of each unit, -1 if it is unknown."""
+        if not len(self.hashes):
+            return np.full(len(units), -1)
+        asked = _hashes(units)
+        at = np.minimum(np.searchsorted(self.hashes, asked), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == asked, at, -1)
+
+
+def _hashes(units: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, units), np.uint64, len(units))
+
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        lang_col: str = "lang", sample: int = 10_000, max_units: int = 200_000) -> LanguageModel:
+        lang_col: str = "lang", sample: int = 10_000) -> LanguageModel:
     """Learn from the rows that have a text and a language; others are ignored."""
     rows = (labelled.select(quoted(id_col).alias("id"), quoted(text_col).alias("text"),
                             quoted(lang_col).alias("lang")).dropna(subset=["text", "lang"]))
@@ -75,14 +91,14 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     counts = counts.withColumn("kind", kind)
     totals = counts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
     known = (counts.join(totals, ["lang", "kind"])
-             .select("lang", "unit", (F.col("n") / F.col("total")).alias("share"))
-             .orderBy(F.desc("share"), "unit", "lang").limit(max_units)).toArrow().to_pandas()
-    languages = sorted(known["lang"].unique())
-    units = {u: i for i, u in enumerate(known["unit"].unique())}
-    scores = np.full((len(units) + 1, len(languages)), 1e-7)
+             .select("lang", "unit", (F.col("n") / F.col("total")).alias("share"))).toArrow()
+    languages = sorted(known["lang"].unique().to_pylist())
+    hashes, rows_of = np.unique(_hashes(known["unit"].to_pylist()), return_inverse=True)
+    scores = np.full((len(hashes) + 1, len(languages)), LEAST)
     place = {lang: i for i, lang in enumerate(languages)}
-    scores[known["unit"].map(units), known["lang"].map(place)] = np.maximum(known["share"], 1e-7)
-    return LanguageModel(languages, units, np.log(scores))
+    scores[rows_of, [place[lang] for lang in known["lang"].to_pylist()]] = np.maximum(
+        known["share"].to_numpy(), LEAST)
+    return LanguageModel(languages, hashes, np.log(scores))
 
 
 class Scorer:
@@ -96,17 +112,22 @@ class Scorer:
         self.rows: dict[str, int] = {}
         self.table = np.empty((1 << 12, len(self.model.languages)))
 
-    def word(self, word: str) -> np.ndarray:
-        """Log frequency of a word per language, by letter groups if it is unseen."""
-        units, scores = self.model.units, self.model.scores
-        if (row := units.get(f" {word}")) is not None:
-            return scores[row]
-        found = []
-        for group in letter_groups(word, LONGEST):
-            while group and group not in units:
-                group = group[1:]
-            found.append(units.get(group, -1))
-        return scores[found].mean(axis=0)
+    def words(self, words: list[str]) -> np.ndarray:
+        """Log frequencies of each word per language, by letter groups if it is unseen."""
+        found = self.model.find([f" {word}" for word in words])
+        scores = self.model.scores[found]
+        unseen = np.flatnonzero(found < 0)
+        if len(unseen):
+            of_word = [letter_groups(words[i], LONGEST) for i in unseen]
+            groups = [group for some in of_word for group in some]
+            rows = self.model.find(groups)
+            for shorter in range(1, LONGEST):
+                missing = np.flatnonzero(rows < 0)
+                rows[missing] = self.model.find([groups[i][shorter:] for i in missing])
+            sizes = np.array([len(some) for some in of_word])
+            starts = np.cumsum(sizes) - sizes
+            scores[unseen] = np.add.reduceat(self.model.scores[rows], starts) / sizes[:, None]
+        return scores
 
     def text(self, text: str | None) -> tuple[str, float]:
         """The language and its share of the likelihood of all languages."""
@@ -116,12 +137,12 @@ class Scorer:
         if len(self.rows) > REMEMBERED:
             self.forget()
         rows = self.rows
-        for word in words:
-            if word not in rows:
-                if len(rows) == len(self.table):
-                    self.table = np.concatenate([self.table, np.empty_like(self.table)])
-                self.table[len(rows)] = self.word(word)
-                rows[word] = len(rows)
+        if new := [word for word in dict.fromkeys(words) if word not in rows]:
+            first, last = len(rows), len(rows) + len(new)
+            while last > len(self.table):
+                self.table = np.concatenate([self.table, np.empty_like(self.table)])
+            self.table[first:last] = self.words(new)
+            rows.update(zip(new, range(first, last), strict=True))
         total = self.table[np.fromiter(map(rows.__getitem__, words), np.int64, len(words))].sum(0)
         best = int(total.argmax())
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())

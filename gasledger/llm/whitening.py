@@ -184,7 +184,8 @@ def fit(vectors: DataFrame, vector_col: str = "embedding", components: int = 32
 def whitened(vector: Column, models: dict[int, Whitening]) -> Column:
     """The whitened vector, an array with a number per component.
 
-    NULL for a vector that is NULL or whose length was not learnt."""
+    NULL for a vector that is NULL, holds a NULL or non-finite part or has a length
+    that was not learnt."""
     @F.pandas_udf("array<double>")
     def white(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for series in batches:
@@ -192,9 +193,9 @@ def whitened(vector: Column, models: dict[int, Whitening]) -> Column:
             out: list = [None] * len(series)
             for size in set(lengths) & set(models):
                 at = np.flatnonzero(lengths == size)
-                found = models[size].apply(np.stack(series.iloc[at].to_list()))
+                found = models[size].apply(np.stack(series.iloc[at].to_list()).astype(float))
                 for i, row in zip(at, found, strict=True):
-                    out[i] = row.tolist()
+                    out[i] = row.tolist() if np.isfinite(row).all() else None
             yield pd.Series(out, dtype=object)
 
     return white(vector.cast("array<double>"))
