@@ -16,13 +16,24 @@ from gasledger.session import stage
 from gasledger.sources import read_table
 
 
+#: Least share of the likelihood of all languages that a text's own one must have.
+CLEAR = 0.5
+
+
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; a NULL, empty or letterless text goes."""
+    """Documents whose language is clear; those without one in ``lang`` get it.
+
+    A NULL, empty or letterless text goes, and one in which no language has at
+    least ``CLEAR`` of the likelihood.
+    """
     model = language.fit(docs)
     if not model.languages:  # without labels there is nothing to tell languages by
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     judged = docs.withColumn("_language", language.predicted(docs, model, F.col("text")))
-    return judged.filter(F.col("_language.lang_pred") != language.UNDETERMINED).drop("_language")
+    clear = ((F.col("_language.lang_pred") != language.UNDETERMINED)
+             & (F.col("_language.score") >= CLEAR))
+    return judged.filter(clear).withColumn(
+        "lang", F.coalesce("lang", "_language.lang_pred")).drop("_language")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
