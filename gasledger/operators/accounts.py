@@ -37,6 +37,14 @@ def with_rate(rows: DataFrame, rates: DataFrame, currency: str, day: str | Colum
     return joined.drop("_currency", "_day")
 
 
+def with_rates(rows: DataFrame, rates: DataFrame, currency: str, days: dict[str, str]) -> DataFrame:
+    """Add a rate for each of several days of a row: ``days`` names the new column
+    and the day it holds for, such as when it was ordered, received or invoiced."""
+    for out, day in days.items():
+        rows = with_rate(rows, rates, currency, day, out)
+    return rows
+
+
 def account_paths(accounts: DataFrame) -> DataFrame:
     """Code and description of every account's ancestors, a pair per level.
 

@@ -168,12 +168,6 @@ def invoice_totals(invoice_lines: DataFrame) -> DataFrame:
                  (F.col("invoice_amount") + F.col("sales_tax_amount")).cast("decimal(28,4)"))
 
 
-def remove_from_mart(mart: DataFrame, invoice_ids: DataFrame) -> DataFrame:
-    """Mart rows of invoices that were not touched (touched ones are reloaded)."""
-    return mart.join(invoice_ids.select("sales_invoice_id").distinct(), "sales_invoice_id",
-                     "left_anti")
-
-
 def month_end_rollover(orders: DataFrame, lines: DataFrame, delivery_lines: DataFrame,
                        prices: DataFrame, prev_month: _dt.date, month: _dt.date) -> DataFrame:
     """Lines ordered last month with deliveries this month, moved onto new
@@ -293,18 +287,13 @@ def rollover_tables(moves: DataFrame, orders: DataFrame, lines: DataFrame,
                     month: _dt.date) -> dict[str, DataFrame]:
     """Every table a month-end rollover changes, from the numbered moves.
 
-    ``moves`` carries one row per moved order line with its new order id. The
-    new order line ids are numbered after the current maximum; the month's
-    uncancelled delivery lines of a moved line, and the invoice lines of those
-    deliveries, are relinked to the new order and line and repriced (invoice
-    deposits are left as they are). Old lines shrink and old orders close.
+    ``moves`` carries one row per moved order line with its new order and line
+    ids. The month's uncancelled delivery lines of a moved line, and the invoice
+    lines of those deliveries, are relinked to the new order and line and repriced
+    (invoice deposits are left as they are). Old lines shrink and old orders close.
+    Rows without a moved line may be left out of the document tables.
     """
     m_start, m_end = _month_bounds(month)
-    from gasledger.operators.numbering import assign_numbers
-
-    moves = assign_numbers(moves, lines.select("sales_order_item_id"),
-                           "new_sales_order_item_id", order=["old_sales_order_item_id"],
-                           existing_id_col="sales_order_item_id")
     head = orders.select("sales_order_id", "company_id", "branch_id", "customer_id",
                          "customer_type", "created_by")
     new_orders = (moves.join(head.withColumnRenamed("sales_order_id", "old_sales_order_id"),
@@ -380,11 +369,8 @@ def rollover_tables(moves: DataFrame, orders: DataFrame, lines: DataFrame,
           else F.when(ihit, money(F.col("qty") * unit_vat)).otherwise(F.col(c)).alias(c)
           if c == "st_amount"
           else F.col(c) for c in invoice_lines.columns])
-    touched = i.filter(ihit).select("sales_invoice_id").distinct()
-    totals = invoice_totals(relinked_il.join(touched, "sales_invoice_id", "left_semi"))
     return {"new_orders": new_orders, "new_order_lines": new_lines, "order_lines": old_lines,
-            "orders": old_orders, "delivery_lines": relinked_dl, "invoice_lines": relinked_il,
-            "invoice_totals": totals, "mart_removals": touched}
+            "orders": old_orders, "delivery_lines": relinked_dl, "invoice_lines": relinked_il}
 
 
 def with_store_attributes(rows: DataFrame, stores: DataFrame) -> DataFrame:

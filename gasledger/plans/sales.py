@@ -81,8 +81,8 @@ def monthly_distributor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(Tables(spark, data_dir))
 
 
-def tier_period_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close fiscal 2025 quarter 3: daily tier rows per eligible distributor."""
+def daily_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier of each eligible distributor on every day of fiscal 2025 quarter 3."""
     t = Tables(spark, data_dir)
     start, end = tiers.fiscal_quarter(CLOSE_FISCAL_YEAR, CLOSE_QUARTER)
     return tiers.close_tier_period(t.distributors, _scores(t, end.replace(day=1)), start, end)
@@ -100,13 +100,18 @@ def run_tier_period_close(spark: SparkSession, data_dir: str, out_root: str,
         periods = spark.createDataFrame(
             [(start, end, CLOSE_FISCAL_YEAR, "Y")],
             "start_date date, end_date date, fiscal_year int, is_active string")
-    daily = tier_period_close(spark, data_dir)
+    daily = daily_tiers(spark, data_dir)
     rolled = tiers.roll_periods(periods, start, nxt_start, nxt_end, nxt_year)
     publish_version(spark, out_root, 1, {"daily_tiers": daily, "periods": rolled})
     return read_published(spark, out_root, "daily_tiers"), read_published(spark, out_root,
                                                                           "periods")
 
 
+def tier_period_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close fiscal 2025 quarter 3 and open the next; the daily tiers it published."""
+    return run_tier_period_close(spark, data_dir, new_run_dir(spark, "tier_period_close"))[0]
+
+
 def fiscal_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month and July-June fiscal-year bounds of every invoice line."""
     lines = Tables(spark, data_dir).invoice_lines

@@ -75,12 +75,6 @@ def stock_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/ledger")
 
 
-def stock_key_seeding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero balance rows for active store x active item pairs with no balance."""
-    t = Tables(spark, data_dir)
-    return ops.seed_balances(t.stock_balances, t.stores, t.gas_items)
-
-
 def run_stock_key_seeding(spark: SparkSession, data_dir: str, balance_path: str) -> DataFrame:
     """Append the seeded rows to a balance table, numbering their balance_id
     after the table's current maximum; reruns add nothing."""
@@ -93,6 +87,13 @@ def run_stock_key_seeding(spark: SparkSession, data_dir: str, balance_path: str)
     return append_new(spark, numbered, balance_path, STOCK_KEY)
 
 
+def stock_key_seeding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero balance rows for active store x active item pairs with no balance, as appended."""
+    path = f"{new_run_dir(spark, 'stock_key_seeding')}/balances"
+    columns = run_stock_key_seeding(spark, data_dir, path).drop("balance_id").columns
+    return spark.read.parquet(path).select(*columns)
+
+
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild balances from the ledger; publish the snapshot and drift list."""
     t = Tables(spark, data_dir)

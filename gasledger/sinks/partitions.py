@@ -9,6 +9,7 @@ several tables change together.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 from gasledger.sinks.publish import MARKER, published_versions
 
 
+#: Tables of a version that are written at the same time.
+WRITERS = 4
+
+
 class Rewrite(NamedTuple):
     """New contents of the partitions ``touched`` of a table split by column ``by``."""
 
@@ -47,8 +52,13 @@ def publish_partitions(spark: SparkSession, root: str, tables: dict[str, Rewrite
     """Write the touched partitions of all tables as the next version, then mark it."""
     version = max(published_versions(spark, root), default=0) + 1
     folder = f"{root.rstrip('/')}/v={version:012d}"
-    for name, table in tables.items():
-        table.rows.write.mode("overwrite").partitionBy(table.by).parquet(f"{folder}/{name}")
+
+    def write(name: str) -> None:
+        tables[name].rows.write.mode("overwrite").partitionBy(tables[name].by).parquet(f"{folder}/{name}")
+
+    # Most of these tables are small, so side by side they fill the cluster better.
+    with ThreadPoolExecutor(WRITERS) as pool:
+        list(pool.map(write, tables))
     listed = [(name, value) for name, table in tables.items() for value in table.touched]
     spark.createDataFrame(listed, "name string, value string").coalesce(1).write.mode(
         "overwrite").json(f"{folder}/{MARKER}")

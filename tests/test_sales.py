@@ -84,3 +84,10 @@ def test_scores_worked_example(spark):
     row = tiers.monthly_scores(inv, items, rets, dist, dt.date(2025, 1, 1),
                                dt.date(2025, 1, 1)).collect()[0]
     assert (row.base, row.target, row.score, row.tier) == (D("90"), 20, 90.0, "Platinum")
+
+
+def test_tier_close_publishes_days_and_opens_the_next_quarter(spark, small_dir, tmp_path):
+    days, periods = jobs.run_tier_period_close(spark, small_dir, str(tmp_path / "tiers"))
+    assert days.select("day").distinct().count() == 90
+    assert {(str(r["start_date"]), str(r["end_date"]), r["fiscal_year"], r["is_active"]) for r in periods.collect()} == {
+        ("2025-01-01", "2025-03-31", 2025, "N"), ("2025-04-01", "2025-06-30", 2025, "Y")}

@@ -82,3 +82,14 @@ def test_reconcile_zeroes_stock_but_keeps_rate(spark):
     row = ops.reconcile_stock(cache, empty).collect()[0]
     assert (row.cur_stock, row.cur_amount, row.cur_avg_rate, row.action, row.drifted) == (
         0, 0, D("3"), "ZEROED", True)
+
+
+def test_seeded_balances_are_appended_once(spark, small_dir, tmp_path):
+    path = str(tmp_path / "balances")
+    assert jobs.run_stock_key_seeding(spark, small_dir, path).columns[-1] == "balance_id"
+    first = spark.read.parquet(path)
+    ids = first.agg({"balance_id": "min", "*": "count"}).first()
+    top = spark.read.parquet(f"{small_dir}/stock_balances.parquet").agg({"balance_id": "max"}).first()[0]
+    assert ids[0] == top + 1 and ids[1] > 0
+    jobs.run_stock_key_seeding(spark, small_dir, path)
+    assert spark.read.parquet(path).count() == ids[1]
