@@ -263,33 +263,18 @@ CUSTODY_LEGS = {
 def custody_balances(transfers: DataFrame) -> DataFrame:
     """Cylinders held per tenant, customer and item in each custody type.
 
-    Every uncancelled transfer adds its qty to the custody it moves into and
-    takes it from the custody it leaves (damage -> scrap or repair, repair ->
-    done or failed). Unknown transfer types are ignored.
+    Every approved transfer adds its qty to the custody it moves into and takes
+    it from the custody it leaves (damage -> scrap or repair, repair -> done or
+    failed). One that is only prepared has moved nothing yet. Unknown transfer
+    types are ignored.
     """
     legs = F.create_map(*[x for kind, moves in CUSTODY_LEGS.items() for x in (
         F.lit(kind), F.array(*[F.struct(F.lit(c).alias("custody"), F.lit(s).alias("sign"))
                                for c, s in moves]))])
-    live = transfers.filter(F.col("transfer_status") != "CANCELED")
+    live = transfers.filter(F.col("transfer_status") == "APPROVED")
     exploded = live.select(
         "company_id", "branch_id", F.col("vendor_id").alias("customer_id"), "item_id", "qty",
         F.explode(legs[F.col("transfer_type")]).alias("leg"))
     return exploded.groupBy("company_id", "branch_id", "customer_id", "item_id",
                             F.col("leg.custody").alias("custody")).agg(
         F.sum(F.col("qty") * F.col("leg.sign")).cast(QTY_SUM).alias("qty"))
-
-
-def store_pool(ledger: DataFrame, stores: DataFrame, store_type: str,
-               reserved: DataFrame | None = None) -> DataFrame:
-    """Stock per store and item at stores of one type, from the ledger,
-    less quantities reserved by open requests (``reserved``: the stock key and
-    ``reserved_qty``) when given."""
-    kind = stores.filter(F.col("store_type") == store_type).select("location_id")
-    key = ["company_id", "branch_id", "location_id", "item_id"]
-    pool = (ledger.join(F.broadcast(kind), "location_id", "left_semi")
-            .groupBy(*key).agg(F.sum("qty").alias("stock")))
-    if reserved is not None:
-        pool = (pool.join(reserved.groupBy(*key).agg(F.sum("reserved_qty").alias("_r")), key,
-                          "left")
-                .withColumn("stock", F.col("stock") - nz("_r")).drop("_r"))
-    return pool.select(*key, F.col("stock").cast(QTY_SUM).alias("available"))

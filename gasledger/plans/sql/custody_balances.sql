@@ -5,5 +5,5 @@ WITH moves(transfer_type, custody, sign) AS (VALUES
     ('REPAIR-FAILED', 'REPAIR', -1), ('REPAIR-FAILED', 'SCRAP', 1))
 SELECT company_id, branch_id, customer_id, item_id, custody, CAST(sum(qty * sign) AS DECIMAL(28,3)) AS qty
 FROM stock_transfers JOIN moves USING (transfer_type)
-WHERE transfer_status <> 'CANCELED' AND customer_id IS NOT NULL
+WHERE transfer_status = 'APPROVED' AND customer_id IS NOT NULL
 GROUP BY ALL
