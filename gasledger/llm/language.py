@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,10 +156,14 @@ def predicted(docs: DataFrame, model: LanguageModel, text: Column) -> Column:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    # Arrow columns hand over one text at a time; pandas would copy a whole batch.
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(shared.value)
         for texts in batches:
-            yield pd.DataFrame([scorer.text(t) for t in texts], columns=["lang_pred", "score"])
+            found = [scorer.text(text.as_py()) for text in texts]
+            langs, scores = zip(*found, strict=True) if found else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+                                             names=["lang_pred", "score"])
 
     return predict(text)
