@@ -50,7 +50,7 @@ class WordEncoder:
     so each different one needs to be encoded only once.
     """
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 220_000):
         self.tokenizer = Tokenizer.from_file(path)
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
         self.tokenize = self.tokenizer.model.tokenize
