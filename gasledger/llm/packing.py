@@ -159,6 +159,8 @@ def pack(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id",
                     yield made(id_type)
         while packer.pool:
             packer.fill()
+        # The worker lives on, and its next task may need the memory for other work.
+        encoder.forget()
         if packer.rows:
             yield made(id_type)
 

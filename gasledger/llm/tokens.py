@@ -76,6 +76,12 @@ class WordEncoder:
             return self.pieces[text]
         return b"".join([self.pieces[p] for p in self.pattern.findall(text)])
 
+    def forget(self) -> None:
+        """Give back the memory of all words learnt; the tokenizer itself stays."""
+        for learnt in (self.words, self.pieces):
+            learnt.clear()
+            learnt.old = {}
+
     def encode(self, text: str | None) -> bytes:
         ids = b"".join(map(self.words.__getitem__, (text or "").encode().split()))
         self.words.trim()
@@ -85,5 +91,5 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this process: a worker's next task finds the words it has learnt."""
+    """The encoder of this process, for all tasks of a worker."""
     return WordEncoder(path)
