@@ -13,6 +13,7 @@ and listings go through the session's Hadoop configuration.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MARKER = "_PUBLISHED"
 
@@ -86,3 +87,9 @@ def read_published(spark: SparkSession, root: str, table: str,
     if not versions:
         return None
     return spark.read.parquet(f"{root.rstrip('/')}/v={versions[-1]:012d}/{table}")
+
+
+def read_added(spark: SparkSession, root: str, table: str, schema: StructType | str) -> DataFrame:
+    """The rows of all published versions of a table to which each version adds."""
+    folders = [f"{root.rstrip('/')}/v={v:012d}/{table}" for v in published_versions(spark, root)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
