@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.llm.text import quoted
+from gasledger.llm.workers import frugal
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -41,6 +42,7 @@ def letter_groups(word: str, length: int) -> list[str]:
     return [marked[i:i + length] for i in range(max(1, len(marked) - length + 1))]
 
 
+@frugal
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
@@ -158,6 +160,7 @@ def predicted(docs: DataFrame, model: LanguageModel, text: Column) -> Column:
 
     # Arrow columns hand over one text at a time; pandas would copy a whole batch.
     @F.arrow_udf("lang_pred string, score double")
+    @frugal
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(shared.value)
         for texts in batches:

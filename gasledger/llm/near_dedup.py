@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from gasledger.llm import bloom
 from gasledger.llm.components import connected_components
 from gasledger.llm.text import quoted
+from gasledger.llm.workers import frugal
 from gasledger.session import stage
 
 SHINGLE = 5
@@ -91,6 +92,7 @@ def packed_bits(lowest: np.ndarray) -> np.ndarray:
     return np.concatenate(planes).view(np.int64)
 
 
+@frugal
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -109,6 +111,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "n_shingles", "set_hash", "bits", "bands"])
 
 
+@frugal
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [shingles(text.as_py()).view(np.int64) for text in batch["text"]]

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gasledger.llm.text import quoted
 from gasledger.llm.tokens import word_encoder
+from gasledger.llm.workers import frugal
 
 TOKENIZER = "word_bpe_49k.json"
 PIECES = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -134,6 +135,7 @@ def pack(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id",
                         (quoted(prompt_col) if prompt_col else F.lit("")).alias("prompt"))
     key_type = table.schema["id"].dataType.simpleString()
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
         packer = Packer(limits, TaskContext.get().partitionId() << 32)
