@@ -56,3 +56,31 @@ def test_near_vectors_of_each_length_are_found(spark):
     got = vector_dedup.near_vectors(table).collect()
     assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in got} == {
         (i, 1, i - i % 2) for i, *_ in rows}
+
+
+def test_a_dense_group_writes_no_row_per_link(spark, monkeypatch):
+    draw = np.random.default_rng(7)
+    vectors = np.ones(16) + draw.normal(size=(600, 16)) * 0.02
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int")
+    written, write = [], vector_dedup.stage
+    monkeypatch.setattr(vector_dedup, "stage",
+                        lambda df, job: written.append(write(df, job)) or written[-1])
+    got = vector_dedup.near_vectors(table).collect()
+    assert {(r["n_links"], r["component_id"]) for r in got} == {(599, 0)}
+    assert max(rows.count() for rows in written) <= 600
+
+
+def test_crowded_labels_are_searched_in_cells_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL", 40)
+    monkeypatch.setattr(vector_dedup, "BLOCK", 60)
+    draw = np.random.default_rng(8)
+    base = np.concatenate([draw.normal(size=(100, 32)), np.ones((1, 32)).repeat(50, axis=0)])
+    vectors = np.repeat(base, 4, axis=0) + draw.normal(size=(600, 32)) * 0.05
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in vector_dedup.near_vectors(table).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert all(got[i] <= links[i] for i in range(600))
+    assert sum(got.values()) >= 0.97 * links.sum() > 0
