@@ -156,54 +156,87 @@ DAILY = "decimal(28,10)"
 
 
 def daily_salary(components: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
-    """One unposted row per employee, component and day of the period, worth
-    the monthly amount / days in the period, rounded to 10 places."""
+    """One unposted row per employee and component for all days of the period,
+    from ``day`` to ``last_day``. Each day is worth the monthly amount / days
+    in the period, rounded to 10 places."""
     if end < start:
         raise ValueError("period ends before it starts")
     days = (end - start).days + 1
     return components.select(
-        "emp_id", "component",
-        F.explode(day_grid(date_lit(start), date_lit(end))).alias("day"),
+        "emp_id", "component", date_lit(start).alias("day"), date_lit(end).alias("last_day"),
         F.round(F.col("amount").cast("decimal(28,10)") / F.lit(days), 10).cast(DAILY)
         .alias("amount"),
         F.lit("N").alias("posted"))
 
 
-def apply_salary_changes(daily: DataFrame, changes: DataFrame, end: _dt.date) -> DataFrame:
+def apply_salary_changes(pay: DataFrame, changes: DataFrame, end: _dt.date) -> DataFrame:
     """Apply mid-period changes from their effective day inclusive.
 
+    ``pay`` comes from ``daily_salary``; the result has a row for every run of
+    days with the same amount, so that days become rows only at the end.
     ``changes`` has emp_id, component, effective_date, action ('REPLACE',
     'ADD' or 'REMOVE'), new_amount (a daily amount, stored undivided) and a
     ``seq`` ordering changes of the same day. The latest applicable change
     of a day wins, except that a removal wins over later replacements. 'ADD'
-    creates the component's rows from its effective day to ``end``.
+    creates the component's days from its effective day to ``end``.
     Changes are few per (employee, component), so they travel as one sorted
-    array per key and are matched to each day with array functions.
+    array per key and are matched to its days with array functions.
     """
     key = ["emp_id", "component"]
     per_key = changes.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(
         "effective_date", "seq", "action", F.col("new_amount").cast(DAILY).alias("new_amount")
     ))).alias("_chg"))
-    adds = (changes.filter(F.col("action") == "ADD")
-            .select(*key, F.explode(day_grid(F.col("effective_date"), date_lit(end))).alias("day"),
-                    F.col("new_amount").cast(DAILY).alias("amount"), F.lit("N").alias("posted")))
-    rows = daily.unionByName(adds).dropDuplicates([*key, "day"])
-    joined = rows.join(per_key, key, "left")
-    applicable = F.filter(F.coalesce(F.col("_chg"), F.array()), lambda c: c["effective_date"] <=
-                          F.col("day"))
-    removed = F.exists(applicable, lambda c: c["action"] == "REMOVE")
-    setters = F.filter(applicable, lambda c: c["action"] != "REMOVE")
-    last = F.element_at(setters, -1)
-    amount = F.when(F.size(setters) > 0, last["new_amount"]).otherwise(F.col("amount"))
-    return (joined.filter(~removed)
-            .select(*key, "day", amount.cast(DAILY).alias("amount"), "posted"))
-
-
-def cut_off_resigned(daily: DataFrame, resignations: DataFrame) -> DataFrame:
-    """Drop every day strictly after an employee's resignation date."""
+    once = pay.groupBy(*key).agg(*[F.first(c).alias(c) for c in ("day", "last_day", "amount")])
+    joined = once.join(per_key, key, "full_outer").withColumn(
+        "_chg", F.filter(F.coalesce("_chg", F.array()), lambda c: c["effective_date"].isNotNull()))
+
+    def first_of(action: str) -> Column:
+        return F.array_min(F.transform(F.filter("_chg", lambda c: c["action"] == action),
+                                       lambda c: c["effective_date"]))
+
+    def run(first: Column, last: Column, amount: Column) -> Column:
+        return F.named_struct(F.lit("first"), first.cast("date"), F.lit("last"), last.cast("date"),
+                              F.lit("amount"), amount.cast(DAILY))
+
+    joined = joined.select("*", first_of("ADD").alias("_added"), first_of("REMOVE").alias("_removed"),
+                           F.filter("_chg", lambda c: c["action"] != "REMOVE").alias("_set"))
+    # Days that exist: those of the pay, and added ones before and after them.
+    both = F.col("day").isNotNull() & F.col("_added").isNotNull()
+    exist = F.array(
+        F.struct(F.col("day").alias("first"), F.col("last_day").alias("last")),
+        F.struct(F.col("_added").alias("first"), F.least(date_lit(end), F.date_sub("day", 1)).alias("last")),
+        F.struct(F.when(both, F.greatest("_added", F.date_add("last_day", 1))).alias("first"),
+                 date_lit(end).alias("last")))
+
+    def until(i: Column) -> Column:
+        # An amount holds until the day before the next one; NULL is no bound.
+        return F.date_sub(F.get("_set", i)["effective_date"], 1)
+
+    amounts = F.concat(
+        F.array(run(F.lit(None), until(F.lit(0)), F.col("amount"))),
+        F.transform("_set", lambda c, i: run(c["effective_date"], until(i + 1), c["new_amount"])))
+    runs = (joined.select(*key, "_removed", amounts.alias("_amounts"), F.explode(exist).alias("_days"))
+            .filter("_days.first <= _days.last")
+            .select(*key, "_removed", "_days", F.explode("_amounts").alias("_amount")))
+    return runs.select(
+        *key, F.greatest("_days.first", "_amount.first").alias("day"),
+        F.least("_days.last", "_amount.last", F.date_sub("_removed", 1)).alias("last_day"),
+        F.col("_amount.amount").alias("amount"), F.lit("N").alias("posted")
+    ).filter("day <= last_day")
+
+
+def cut_off_resigned(pay: DataFrame, resignations: DataFrame) -> DataFrame:
+    """One row per day, without the days strictly after an employee's resignation date.
+
+    Rows of ``pay`` stand for their ``day``, or for all days up to ``last_day``
+    if there is such a column.
+    """
     r = resignations.select("emp_id", F.col("resign_date").alias("_resign"))
-    return (daily.join(r, "emp_id", "left")
-            .filter(F.col("_resign").isNull() | (F.col("day") <= F.col("_resign")))
+    rows = pay.join(r, "emp_id", "left")
+    if "last_day" in pay.columns:
+        days = day_grid(F.col("day"), F.least("last_day", "_resign"))
+        rows = rows.withColumn("day", F.explode(days)).drop("last_day")
+    return (rows.filter(F.col("_resign").isNull() | (F.col("day") <= F.col("_resign")))
             .drop("_resign"))
 
 

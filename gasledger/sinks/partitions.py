@@ -9,6 +9,7 @@ several tables change together.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ from gasledger.sinks.publish import MARKER, published_versions
 
 #: Tables of a version that are written at the same time.
 WRITERS = 4
+#: Partition values that are a folder's name as they are.
+PLAIN = re.compile(r"[\w-]+", re.ASCII)
 
 
 class Rewrite(NamedTuple):
@@ -54,7 +57,13 @@ def publish_partitions(spark: SparkSession, root: str, tables: dict[str, Rewrite
     folder = f"{root.rstrip('/')}/v={version:012d}"
 
     def write(name: str) -> None:
-        tables[name].rows.write.mode("overwrite").partitionBy(tables[name].by).parquet(f"{folder}/{name}")
+        rows, by, touched = tables[name]
+        if len(touched) == 1 and PLAIN.fullmatch(str(touched[0])):
+            # Spark sorts rows that it deals to several folders; a single one needs no sort.
+            rows.filter(F.col(by) == F.lit(touched[0])).drop(by).write.mode("overwrite").parquet(
+                f"{folder}/{name}/{by}={touched[0]}")
+        else:
+            rows.write.mode("overwrite").partitionBy(by).parquet(f"{folder}/{name}")
 
     # Most of these tables are small, so side by side they fill the cluster better.
     with ThreadPoolExecutor(WRITERS) as pool:

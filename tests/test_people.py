@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -90,3 +91,33 @@ def test_audit_sees_only_real_changes(spark):
                    (3, "DELETE", "limit_", "0", None),
                    (3, "DELETE", "name", "C", None),
                    (3, "DELETE", "seen", "2024-05-01T08:30:00.25", None)]
+
+
+def test_payroll_follows_the_rules_day_by_day(spark):
+    start, end = dt.date(2024, 1, 3), dt.date(2024, 1, 12)
+    draw = random.Random(5)
+    comps = [(i, "BASIC", D(100)) for i in range(60)] + [(5, "BASIC", D(100))]
+    changes = [(i, draw.choice(["BASIC", "FUEL"]), dt.date(2024, 1, draw.randint(1, 14)), seq,
+                draw.choice(["ADD", "REPLACE", "REPLACE", "REMOVE"]), D(draw.randint(1, 9)))
+               for i in range(80) for seq in range(draw.randint(0, 4))]
+    resigned = {i: dt.date(2024, 1, draw.randint(1, 14)) for i in range(0, 80, 3)}
+    pay = people.daily_salary(spark.createDataFrame(
+        comps, "emp_id bigint, component string, amount decimal(18,4)"), start, end)
+    pay = people.apply_salary_changes(pay, spark.createDataFrame(
+        changes, "emp_id bigint, component string, effective_date date, seq int, action string, "
+                 "new_amount decimal(18,4)"), end)
+    # Days become rows at the very end: before it, an employee has one for each amount.
+    assert pay.count() <= len(comps) + len(changes)
+    out = people.cut_off_resigned(pay, spark.createDataFrame(
+        list(resigned.items()), "emp_id bigint, resign_date date"))
+    want = []
+    for emp in range(80):
+        for component in ("BASIC", "FUEL"):
+            for day in (dt.date(2024, 1, d) for d in range(1, 13)):
+                known = sorted(c[2:] for c in changes if c[:2] == (emp, component) and c[2] <= day)
+                paid = component == "BASIC" and emp < 60 and day >= start
+                if (not paid and all(c[2] != "ADD" for c in known) or any(c[2] == "REMOVE" for c in known)
+                        or day > resigned.get(emp, end)):
+                    continue
+                want.append((emp, component, day, known[-1][3] if known else D(10), "N"))
+    assert sorted(tuple(r) for r in out.select("emp_id", "component", "day", "amount", "posted").collect()) == want
