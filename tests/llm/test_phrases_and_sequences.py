@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gasledger.llm import complement_packing, jobs, phrases, whitening
@@ -65,6 +66,32 @@ def test_collocations(spark, rows, monkeypatch, block, counters):
     assert set(got) == plain_collocations(rows, 12, 5, 25)
 
 
+def test_one_block_spells_a_phrase_out(spark, monkeypatch):
+    """The rows that hold phrases do not grow with the number of blocks that have them."""
+    frame, made = type(spark.range(1)), []
+    plain = frame.mapInArrow
+
+    def noted(self, *args, **kwargs):
+        made.append(plain(self, *args, **kwargs))
+        return made[-1]
+
+    monkeypatch.setattr(frame, "mapInArrow", noted)
+    # Made-up texts: ten words that all have, and one of their own.
+    rows = [(i, "a b c d e f g h i j. " * 9 + f"own{i}", "en", "", "") for i in range(24)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(12, "doc_id")
+    found = phrases.frequent_phrases(docs, times=100)
+    assert {r["count"] for r in found.filter("phrase is not null").collect()} == {24 * 9}
+    spelled = sum(df.filter("phrase is not null").count() for df in made if "phrase" in df.columns)
+    assert spelled == found.filter("phrase is not null").count() == 10 + 9 + 8 + 7 + 6
+
+
+def test_texts_come_in_other_blocks_each_time(spark, rows):
+    share = F.udf(lambda: os.urandom(1)[0], "int").asNondeterministic()
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("share", share()).repartition(5, "share")
+    got = [tuple(r) for r in phrases.collocations(docs, times=12, top=25).collect()]
+    assert len(got) == len(set(got)) and set(got) == plain_collocations(rows, 12, 5, 25)
+
+
 def test_no_phrases(spark):
     for rows in ([], [(1, None, None, "", "")]):
         assert phrases.collocations(spark.createDataFrame(rows, SCHEMA)).count() == 0
