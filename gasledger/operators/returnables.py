cylinder_return_posting: one Python call per partition for refusals

Symptom: Posting returned cylinders spent three quarters of its CPU time in Python, although a customer rarely has more than a few receipts.
Evidence: On 49,544 return lines and 8,209 customers with receipts to check, one stage took 33 s. It started a pandas call for every customer, about 4 ms each, for 21,829 small rows in all.
Fix: Rows are sorted by customer and receipt within their partition and stream through mapInArrow, so a customer costs its rows only. A hot customer no longer has to fit in memory as one pandas table.
Effect: at 1 GB of input CPU 1040 -> 574 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 97 -> 5 s, peak JVM execution memory of a task 146 -> 146 MB; at 6 GB of input CPU 3972 -> 1138 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 266 -> 6 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 951 -> 590 s, shuffle 0.20 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 68 -> 4 s, peak JVM execution memory of a task 208 -> 208 MB.

@@ -15,8 +15,11 @@ itself is prefix sums and an interval-overlap join.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,9 @@ LOT_KEY = ["company_id", "branch_id", "customer_id", "item_id"]
 QTY = "decimal(18,3)"
 QTY_SUM = "decimal(28,3)"
 
+# Refused (receipt, item) pairs that a Python worker hands back at a time.
+OUTPUT_ROWS = 10_000
+
 # Fault columns of a return line and the fault type their transfer carries.
 FAULT_COLUMNS = [("our_fault_qty", "O"), ("customer_fault_qty", "C"), ("leakage_qty", "L")]
 
@@ -58,41 +64,37 @@ def open_cylinder_float(lots: DataFrame, as_of: _dt.date) -> DataFrame:
     return agg.withColumn("age_days", F.datediff(date_lit(as_of), F.col("oldest_open")))
 
 
-def _refusal_pass(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sequential admission of one customer's receipts, in receipt id order.
+def _refused_items(rows: Iterator[tuple]) -> Iterator[tuple[int, int, int]]:
+    """Sequential admission of receipts, customer by customer, in receipt id order.
 
-    Each input row is one (receipt, item) with the largest single line qty,
-    the summed line qty and the item's total open capacity, all in thousandths
-    as integers so the comparisons are exact. A receipt is refused when some
-    item's largest line exceeds what earlier accepted receipts left of that
-    item; an accepted receipt then uses up to its summed qty of each item.
-    Returns the refused (receipt, item) rows with the capacity that was left.
+    Each row is one (tenant, customer, receipt, item) with the largest single
+    line qty, the summed line qty and the item's total open capacity, all in
+    thousandths as integers so the comparisons are exact. A receipt is refused
+    when some item's largest line exceeds what earlier accepted receipts left of
+    that item; an accepted receipt then uses up to its summed qty of each item.
+    An item taken back without any qty leaves an unknown capacity, which
+    refuses nothing. Yields the refused (receipt, item) pairs with the capacity
+    that was left.
     """
-    rows = rows.sort_values(["loan_rec_id", "item_id"], kind="stable")
-    recs = rows["loan_rec_id"].to_numpy()
-    items = rows["item_id"].to_numpy()
-    maxq = rows["max_line"].to_numpy()
-    sumq = rows["sum_lines"].to_numpy()
-    caps = rows["capacity"].to_numpy()
-    left: dict[int, int] = {}
-    out_ids, out_items, out_left = [], [], []
-    i, n = 0, len(rows)
-    while i < n:
-        j = i
-        while j < n and recs[j] == recs[i]:
-            j += 1
-        rems = [left.get(items[k], caps[k]) for k in range(i, j)]
-        if any(maxq[k] > rems[k - i] for k in range(i, j)):
-            out_ids.extend(recs[i:j])
-            out_items.extend(items[i:j])
-            out_left.extend(rems)
-        else:
-            for k in range(i, j):
-                left[items[k]] = rems[k - i] - min(sumq[k], rems[k - i])
-        i = j
-    return pd.DataFrame({"loan_rec_id": pd.Series(out_ids, dtype="int64"),
-                         "item_id": pd.Series(out_items, dtype="int64"),
-                         "left_milli": pd.Series(out_left, dtype="int64")})
+    for _, receipts in groupby(rows, key=itemgetter(0, 1, 2)):
+        left: dict[int, int | None] = {}
+        for receipt, items in groupby(receipts, key=itemgetter(3)):
+            lines = [(item, largest, total, left.get(item, capacity))
+                     for *_, item, largest, total, capacity in items]
+            if any(None not in (largest, rest) and largest > rest for _, largest, _, rest in lines):
+                yield from ((receipt, item, rest) for item, _, _, rest in lines)
+            else:
+                left.update((item, None if None in (total, rest) else rest - min(total, rest))
+                            for item, _, total, rest in lines)
+
+
+def _refusal_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run the admission over a partition sorted by tenant, customer and receipt."""
+    refused = _refused_items(row for batch in batches
+                             for row in zip(*(column.to_pylist() for column in batch.columns)))
+    while part := list(islice(refused, OUTPUT_ROWS)):
+        columns = [pa.array(values, pa.int64()) for values in zip(*part)]
+        yield pa.RecordBatch.from_arrays(columns, ["loan_rec_id", "item_id", "left_milli"])
 
 
 def refused_receipts(lines: DataFrame, key_capacity: DataFrame) -> DataFrame:
@@ -101,18 +103,22 @@ def refused_receipts(lines: DataFrame, key_capacity: DataFrame) -> DataFrame:
     Only (receipt, key) pairs whose key has an open lot take part; the pass
     runs per (tenant, customer) on one pre-aggregated row per receipt and
     item, so a customer's work is proportional to its receipts, not its lots.
+    Most customers have a few receipts only, so a partition's customers stream
+    through one Python call instead of one call each.
     """
+    customer = ["company_id", "branch_id", "customer_id"]
+
     def milli(c):
         return (c * 1000).cast("long")
 
     per_key = (lines.join(key_capacity, LOT_KEY, "inner")
-               .groupBy("company_id", "branch_id", "customer_id", "loan_rec_id", "item_id")
+               .groupBy(*customer, "loan_rec_id", "item_id")
                .agg(milli(F.max("received_qty")).alias("max_line"),
                     milli(F.sum("received_qty")).alias("sum_lines"),
                     milli(F.first("capacity")).alias("capacity")))
     schema = "loan_rec_id long, item_id long, left_milli long"
-    refused = (per_key.groupBy("company_id", "branch_id", "customer_id")
-               .applyInPandas(_refusal_pass, schema))
+    refused = (per_key.repartition(*customer).sortWithinPartitions(*customer, "loan_rec_id")
+               .mapInArrow(_refusal_pass, schema))
     return refused.select("loan_rec_id", "item_id",
                           (F.col("left_milli") / 1000).cast(QTY_SUM).alias("capacity_left"))
 

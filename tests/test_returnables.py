@@ -116,6 +116,30 @@ def test_refusal_frees_capacity_for_later_receipts(spark):
     assert new_adj == {1: D("5.000"), 2: D("4.000"), 3: None, 4: None}
 
 
+def test_refusals_of_many_customers_in_small_batches(spark):
+    lines = [(customer, 100 + receipt, item, None if (customer, receipt) == (3, 0) else D(2 + receipt))
+             for customer in range(5) for receipt in range(4) for item in (95, 96)]
+    lines.append((None, 100, 95, D(99)))
+    returned = spark.createDataFrame(lines, "customer_id bigint, loan_rec_id bigint, item_id bigint, "
+                                            "received_qty decimal(18,3)").selectExpr(
+        "1L as company_id", "'01' as branch_id", "*")
+    capacity = returned.select(*ops.LOT_KEY).distinct().selectExpr(
+        "*", "cast(if(item_id = 95, 6, 50) as decimal(28,3)) as capacity")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        refused = ops.refused_receipts(returned, capacity)
+        got = sorted(tuple(r) for r in refused.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    # Item 95 has room for 2 + 3 of the 2, 3, 4 and 5 returned. Customer 3 began with
+    # a receipt without quantities, after which nothing is refused.
+    assert got == sorted(row for _ in range(4) for row in [
+        (102, 95, D(1)), (102, 96, D(45)), (103, 95, D(1)), (103, 96, D(45))])
+    # One Python call per partition, not one per customer.
+    plan = refused._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+
+
 def test_lot_corrections_orderings(spark):
     t = dt.datetime(2024, 1, 1)
     lots = spark.createDataFrame([
