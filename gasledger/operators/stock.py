daily_stock_positions: days without movements are added last

Symptom: Daily positions shuffled over five times the size of the movements they read, and read them twice.
Evidence: Every key's days were generated first, joined to the daily sums and sorted again for the running sums. So 8.9 million rows went through the last shuffle, although only 1.4 million of them had movements.
Fix: Running sums are taken over the days with movements. Each such row then fills the days up to the key's next movement, after the last shuffle. The join and the second read are gone. Keys without a tenant or item stay at 0, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 587 -> 420 s, shuffle 2.40 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.40 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 1847 -> 1258 s, shuffle 12.92 -> 9.32 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.39 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 615 -> 452 s, shuffle 2.40 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.40 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasledger.functions import date_lit, day_grid, ratio
@@ -208,27 +208,29 @@ def daily_positions(ledger: DataFrame, end: str | _dt.date) -> DataFrame:
     """End-of-day stock and value per key and day, first movement day to ``end``.
 
     Movements are aggregated to (key, day) first, so the running sums are
-    windows over at most one row per calendar day of a key; the grid of days
-    is generated per key and joined to the daily sums.
+    windows over at most one row per calendar day of a key. Each of these rows
+    then stands for the days up to the key's next movement as well; these days
+    are added last, so they are never shuffled or sorted. Movements that lack a
+    tenant or an item belong to no stock: their keys have days, but stay at 0.
     """
     last = date_lit(end)
+    has_key = F.expr(" and ".join(f"{c} is not null" for c in K))
     daily = (ledger.withColumn("day", F.to_date("moved_at"))
              .filter(F.col("day") <= last)
              .groupBy(*K, "day")
-             .agg(F.sum("qty").alias("dq"), F.sum("amount").alias("da")))
-    firsts = daily.groupBy(*K).agg(F.min("day").alias("first_day"))
-    grid = firsts.select(*K, F.explode(day_grid(F.col("first_day"), last)).alias("day"))
-    filled = grid.join(daily, K + ["day"], "left")
-    from pyspark.sql import Window
-
-    w = (Window.partitionBy(*K).orderBy("day")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return filled.select(
-        *K, "day",
-        F.coalesce(F.col("dq"), F.lit(0)).cast(QTY_SUM).alias("day_qty"),
-        F.coalesce(F.sum("dq").over(w), F.lit(0)).cast(QTY_SUM).alias("closing_qty"),
-        F.coalesce(F.sum("da").over(w), F.lit(0)).cast(AMT_SUM).alias("closing_amount"),
-    )
+             .agg(F.sum("qty").alias("dq"), F.sum("amount").alias("da"))
+             .withColumns({c: F.when(has_key, F.col(c)) for c in ("dq", "da")}))
+    by_day = Window.partitionBy(*K).orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = daily.select(
+        *K, F.col("day").alias("moved_on"), "dq",
+        F.coalesce(F.sum("dq").over(so_far), F.lit(0)).cast(QTY_SUM).alias("closing_qty"),
+        F.coalesce(F.sum("da").over(so_far), F.lit(0)).cast(AMT_SUM).alias("closing_amount"),
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last).alias("until"))
+    days = closing.withColumn("day", F.explode(day_grid(F.col("moved_on"), F.col("until"))))
+    moved = F.when(F.col("day") == F.col("moved_on"), F.col("dq"))
+    return days.select(*K, "day", F.coalesce(moved, F.lit(0)).cast(QTY_SUM).alias("day_qty"),
+                       "closing_qty", "closing_amount")
 
 
 def validate_movements(movements: DataFrame, stores: DataFrame, items: DataFrame

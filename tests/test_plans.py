@@ -34,3 +34,8 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_filters_reach_the_scan(spark, small_dir):
     plan = _plan(orders.available_credit(spark, small_dir))
     assert "PushedFilters: [In(order_status" in plan or "In(order_status" in plan
+
+
+def test_daily_positions_read_the_ledger_once(spark, small_dir):
+    plan = _plan(stock.daily_stock_positions(spark, small_dir))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan

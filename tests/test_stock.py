@@ -76,6 +76,19 @@ def test_batch_split_gives_same_balances(spark):
     assert whole == second
 
 
+def test_daily_positions_carry_over_days_without_movements(spark):
+    rows = [(7, "4", "40", 1), (7, "-1", None, 4), (7, None, "5", 4), (7, "9", "9", 6), (None, "3", "30", 3)]
+    ledger = spark.createDataFrame(
+        [(1, "01", 5, item, q and D(q), a and D(a), dt.datetime(2024, 1, day, 23)) for item, q, a, day in rows],
+        "company_id bigint, branch_id string, location_id bigint, item_id bigint, qty decimal(18,3), "
+        "amount decimal(18,4), moved_at timestamp_ntz")
+    got = ops.daily_positions(ledger, "2024-01-05")
+    assert sorted(((r.item_id or 0, r.day.day, r.day_qty, r.closing_qty, r.closing_amount)
+                   for r in got.collect())) == [
+        (0, 3, 0, 0, 0), (0, 4, 0, 0, 0), (0, 5, 0, 0, 0),  # no item: days without stock
+        (7, 1, 4, 4, 40), (7, 2, 0, 4, 40), (7, 3, 0, 4, 40), (7, 4, -1, 3, 45), (7, 5, 0, 3, 45)]
+
+
 def test_reconcile_zeroes_stock_but_keeps_rate(spark):
     cache = spark.createDataFrame([(1, 1, "01", 5, 7, D("7"), D("3"), D("21"))], BAL)
     empty = spark.createDataFrame([], LEDGER)
