@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasledger.functions import date_lit, day_grid, ratio
@@ -26,6 +26,8 @@ from gasledger.sources.tables import latest_balances
 QTY_SUM = "decimal(28,3)"
 AMT_SUM = "decimal(28,4)"
 RATE = "decimal(28,10)"
+# What a movement changes a balance by, and the order in which movements apply.
+APPLIED = ["movement_id", "posted_at", "qty", "amount"]
 
 
 def stock_valuation(ledger: DataFrame) -> DataFrame:
@@ -43,11 +45,22 @@ def stock_valuation(ledger: DataFrame) -> DataFrame:
     )
 
 
+def reject_reason() -> Column:
+    """Why a movement cannot be applied, NULL if it can."""
+    return (F.when(F.col("qty").isNull(), F.lit("qty is NULL"))
+            .when(F.col("amount").isNull(), F.lit("amount is NULL")))
+
+
+def details_of_rejects_only(movements: DataFrame) -> DataFrame:
+    """Empty the columns that balances do not follow from, except in rejected movements."""
+    details = [c for c in movements.columns if c not in (*K, *APPLIED)]
+    return movements.withColumns(
+        {c: F.when(reject_reason().isNotNull(), F.col(c)) for c in details})
+
+
 def split_rejects(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Movements that can be applied, and the rejected ones with a reason."""
-    reason = (F.when(F.col("qty").isNull(), F.lit("qty is NULL"))
-              .when(F.col("amount").isNull(), F.lit("amount is NULL")))
-    tagged = ledger.withColumn("reject_reason", reason)
+    tagged = ledger.withColumn("reject_reason", reject_reason())
     good = tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     bad = tagged.filter(F.col("reject_reason").isNotNull())
     return good, bad

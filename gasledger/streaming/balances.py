@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasledger.operators.stock import apply_movements, split_rejects
+from gasledger.operators.stock import apply_movements, details_of_rejects_only, split_rejects
 from gasledger.sinks import path_exists, publish_version, read_published
 from gasledger.sources.schemas import schema_of
 
@@ -42,7 +42,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_root:
                 opening: DataFrame) -> None:
     """Apply one micro-batch of raw movements and publish version ``batch_id``."""
     ids_path = f"{out_root.rstrip('/')}/applied_ids"
-    moves = (batch.dropDuplicates(["movement_id"])
+    # The batch is shuffled, kept and read for each table below, so it is narrowed first.
+    moves = (details_of_rejects_only(batch).dropDuplicates(["movement_id"])
              .withColumn("location_id", F.coalesce(F.col("location_id"),
                                                    F.lit(0).cast("bigint"))))
     if path_exists(spark, ids_path):

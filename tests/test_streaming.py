@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 
+from gasledger.operators.stock import details_of_rejects_only
 from gasledger.plans import stock as jobs
-from gasledger.streaming.balances import latest_snapshot, start_stream
+from gasledger.sinks import read_published
+from gasledger.streaming.balances import apply_batch, latest_snapshot, start_stream
 from gasledger.plans.common import Tables
 from gasledger.sources.schemas import STOCK_KEY
 
@@ -44,8 +46,6 @@ def test_stream_matches_batch_after_restart(spark, odd_dir, tmp_path):
 
 
 def test_replayed_batch_overwrites_its_output(spark, odd_dir, tmp_path):
-    from gasledger.streaming.balances import apply_batch
-
     moves = Tables(spark, odd_dir).stock_movements
     opening = Tables(spark, odd_dir).stock_balances
     out = str(tmp_path / "out")
@@ -56,3 +56,23 @@ def test_replayed_batch_overwrites_its_output(spark, odd_dir, tmp_path):
     again = sorted((tuple(r) for r in latest_snapshot(spark, out).select(*COLS).collect()), 
                    key=repr)
     assert first == again
+
+
+def test_only_rejected_movements_keep_their_details(spark, odd_dir, tmp_path):
+    t = Tables(spark, odd_dir)
+    rows = t.stock_movements.limit(1).selectExpr(
+        "* except (movement_id, location_id, qty, amount)",
+        "inline(array((1L, 5L, 2.0, 8.0), (2L, 5L, null, 8.0), (3L, null, 2.0, null))) "
+        "as (movement_id, location_id, qty, amount)")
+    moves = spark.createDataFrame(rows.select(*t.stock_movements.columns).collect(), t.stock_movements.schema)
+    details = ["doc_type", "doc_id", "moved_at", "user_id"]
+    before = {r.movement_id: r.asDict() for r in moves.collect()}
+    after = {r.movement_id: r.asDict() for r in details_of_rejects_only(moves).collect()}
+    assert after == before | {1: before[1] | dict.fromkeys(details)}
+
+    out = str(tmp_path / "out")
+    apply_batch(spark, moves, 0, out, t.stock_balances)
+    rejects = {r.pop("movement_id"): r for r in (
+        x.asDict() for x in read_published(spark, out, "rejects").collect())}
+    assert {k: r["reject_reason"] for k, r in rejects.items()} == {2: "qty is NULL", 3: "amount is NULL"}
+    assert all(r[c] == before[k][c] is not None for k, r in rejects.items() for c in details)
